@@ -1,0 +1,52 @@
+"""Row filters and casts used by the cleaning jobs."""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from flowlens.functions.numbers import parse_whole_strict
+from flowlens.settings import MISSING_MARK
+
+
+def drop_sentinel_rows(df: DataFrame, cols: Sequence[str], sentinel: str = MISSING_MARK) -> DataFrame:
+    """Drop a row when any listed column, read as text, is NULL or the sentinel."""
+    conds = [
+        F.col(c).isNotNull() & (F.col(c).cast("string") != F.lit(sentinel)) for c in cols
+    ]
+    return df.where(functools.reduce(lambda a, b: a & b, conds))
+
+
+def drop_zero_rows(df: DataFrame, cols: Sequence[str], how: str = "any") -> DataFrame:
+    """Drop rows with a zero measure: ``how='any'`` drops a row if any column is zero,
+    ``how='all'`` only when every column is zero."""
+    nonzero = [F.col(c) != 0 for c in cols]
+    if how == "any":
+        cond = functools.reduce(lambda a, b: a & b, nonzero)
+    elif how == "all":
+        cond = functools.reduce(lambda a, b: a | b, nonzero)
+    else:
+        raise ValueError(f"how must be 'any' or 'all', not {how!r}")
+    return df.where(cond)
+
+
+def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast columns in place. Text to an integer type is strict: a whole number,
+    optionally written with '.0', or the job fails."""
+    out = df
+    for name, dtype in types.items():
+        if dtype in ("bigint", "long", "int", "integer"):
+            out = out.withColumn(name, parse_whole_strict(name, name))
+        else:
+            out = out.withColumn(name, F.col(name).cast(dtype))
+    return out
+
+
+def explode_list(df: DataFrame, col: str, alias: str | None = None) -> DataFrame:
+    """One row per element of an array column, the other columns repeated."""
+    target = alias or col
+    others = [c for c in df.columns if c != col]
+    return df.select(*others, F.explode_outer(col).alias(target))
