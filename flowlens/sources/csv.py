@@ -64,12 +64,12 @@ def _read(
     if skip_bad:
         kept = raw.where(~too_long | F.col(_CORRUPT).isNull())
     else:
-        kept = raw.withColumn(
-            _CORRUPT,
+        # A filter, not a projection: the check must survive column pruning.
+        kept = raw.where(
             F.when(
                 too_long,
-                F.raise_error(F.concat(F.lit("record with too many fields: "), F.col(_CORRUPT))),
-            ).otherwise(F.col(_CORRUPT)),
+                F.raise_error(F.concat(F.lit("record with too many fields: "), F.col(_CORRUPT))).cast("boolean"),
+            ).otherwise(F.lit(True))
         )
     cleaned = kept.select(
         *[_to_null(F.col(f.name), null_tokens).cast(f.dataType).alias(f.name) for f in schema.fields]
