@@ -57,12 +57,12 @@ def classify_by_substring(
     return expr if expr is not None else F.lit(None).cast("string")
 
 
-def count_substring_matches(
-    c: Column | str, needles: Iterable[str] = (r for r, _ in NETWORK_RULES)
-) -> Column:
-    """How many of the given substrings occur in the text (each counted once)."""
+def count_substring_matches(c: Column | str, needles: Iterable[str] | None = None) -> Column:
+    """How many of the given substrings (default: the network words) occur in the
+    text, each counted once."""
     col = _col(c)
-    terms = [F.when(col.contains(n), 1).otherwise(0) for n in needles]
+    words = list(needles) if needles is not None else [w for w, _ in NETWORK_RULES]
+    terms = [F.when(col.contains(n), 1).otherwise(0) for n in words]
     total = terms[0]
     for t in terms[1:]:
         total = total + t

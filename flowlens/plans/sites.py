@@ -20,7 +20,16 @@ DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect).
 
-_CURRENT = "SELECT * FROM site_register QUALIFY ROW_NUMBER() OVER (PARTITION BY site_id ORDER BY recorded_at DESC) = 1"
+# Latest version per site; among rows sharing the latest time, the greatest by the
+# remaining columns in table order (NULL lowest), the same choice the Spark job makes.
+_TIE_BREAK = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in ("site_name", "site_kind", "country_code", "country_name", "region", "city", "address", "social_links")
+)
+_CURRENT = (
+    "SELECT * FROM site_register QUALIFY ROW_NUMBER() OVER "
+    f"(PARTITION BY site_id ORDER BY recorded_at DESC, {_TIE_BREAK}) = 1"
+)
 _CLEAN_REGION = (
     "regexp_replace(regexp_replace(region, '[\\s\\p{Z}\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+', ' ', 'g'), '^ | $', '', 'g')"
 )
