@@ -22,6 +22,35 @@ def _qname(p: float) -> str:
     return f"q_{p:g}".replace(".", "_")
 
 
+def _ranked(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
+    """``keys, _v, _c, _start, _end, _n``: each distinct value of a group with its
+    number of copies, the 0-based rank range it covers and the group size."""
+    clean = df.where(F.col(col).isNotNull())
+    for k in keys:
+        clean = clean.where(F.col(k).isNotNull())
+    counted = clean.groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
+    group = Window.partitionBy(*keys)
+    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = counted.withColumn("_end", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
+    return ranked.withColumn("_start", F.col("_end") - F.col("_c"))
+
+
+def _with_quantiles(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Attach each group's interpolated quantiles to every one of its rows. The window
+    has the same partitioning as the ranking, so no data moves again."""
+    group = Window.partitionBy(*keys)
+    out = ranked
+    for p, name in zip(probs, names):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
+        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
+        lo_v = F.max(F.when(at_lo, F.col("_v"))).over(group)
+        hi_v = F.max(F.when(at_hi, F.col("_v"))).over(group)
+        out = out.withColumn(name, lo_v + (pos - lo) * (hi_v - lo_v))
+    return out
+
+
 def exact_quantiles(
     df: DataFrame,
     keys: Sequence[str],
@@ -35,35 +64,10 @@ def exact_quantiles(
     """
     names = list(names or [_qname(p) for p in probs])
     keys = list(keys)
-    clean = df.where(F.col(col).isNotNull())
-    for k in keys:
-        clean = clean.where(F.col(k).isNotNull())
-    counted = clean.groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(
-        F.count(F.lit(1)).alias("_c")
+    q = _with_quantiles(_ranked(df, keys, col), keys, probs, names)
+    return q.groupBy(*keys).agg(
+        F.first("_n").cast("long").alias("n"), *[F.first(name).alias(name) for name in names]
     )
-    group = Window.partitionBy(*keys)
-    upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = counted.withColumn("_end", F.sum("_c").over(upto)).withColumn(
-        "_n", F.sum("_c").over(group)
-    )
-    ranked = ranked.withColumn("_start", F.col("_end") - F.col("_c"))
-    aggs = [F.first("_n").alias("n")]
-    for p, name in zip(probs, names):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
-        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
-        aggs += [
-            F.max(F.when(at_lo, F.col("_v"))).alias(f"_{name}_lo"),
-            F.max(F.when(at_hi, F.col("_v"))).alias(f"_{name}_hi"),
-            F.max(pos - lo).alias(f"_{name}_frac"),
-        ]
-    grouped = ranked.groupBy(*keys).agg(*aggs)
-    out = [*keys, F.col("n").cast("long").alias("n")]
-    for name in names:
-        lo_v, hi_v, frac = F.col(f"_{name}_lo"), F.col(f"_{name}_hi"), F.col(f"_{name}_frac")
-        out.append((lo_v + frac * (hi_v - lo_v)).alias(name))
-    return grouped.select(*out)
 
 
 def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str = "median") -> DataFrame:
@@ -71,17 +75,6 @@ def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str = "med
     return exact_quantiles(df, keys, col, [0.5], [alias]).drop("n")
 
 
-def _fences(df: DataFrame, keys: Sequence[str], col: str, whis: float) -> DataFrame:
-    q = exact_quantiles(df, keys, col, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
-    iqr = F.col("q3") - F.col("q1")
-    return q.withColumn("_lo", F.col("q1") - whis * iqr).withColumn("_hi", F.col("q3") + whis * iqr)
-
-
-def _attach(df: DataFrame, fences: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # One row per group on the right: the join never multiplies the input rows.
-    return df.join(fences, list(keys), "inner")
-
-
 _ALL = "_all_rows"
 
 
@@ -93,26 +86,32 @@ def _grouping(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str],
     return df.withColumn(_ALL, F.lit(0)), [_ALL], []
 
 
+def _fenced(df: DataFrame, keys: Sequence[str], col: str, whis: float) -> DataFrame:
+    q = _with_quantiles(_ranked(df, keys, col), keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    iqr = F.col("q3") - F.col("q1")
+    return q.withColumn("_lo", F.col("q1") - whis * iqr).withColumn("_hi", F.col("q3") + whis * iqr)
+
+
 def box_stats(df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR) -> DataFrame:
     """Tukey box-plot statistics per group (or overall when ``keys`` is empty):
     ``n, q1, median, q3, whisker_low, whisker_high, outlier_count``.
 
     Each whisker is the most extreme value on or inside its fence, held at the box
-    edge when no such value lies outside the box.
+    edge when no such value lies outside the box. Everything is computed from the
+    distinct values of each group with their copy counts, in one shuffle.
     """
     df, keys, shown = _grouping(df, keys)
-    fences = _fences(df, keys, col, whis)
-    values = df.where(F.col(col).isNotNull()).select(*keys, F.col(col).cast("double").alias("_v"))
-    for k in keys:
-        values = values.where(F.col(k).isNotNull())
-    joined = _attach(values, fences, keys)
-    v = F.col("_v")
-    agg = joined.groupBy(*keys).agg(
-        F.min(F.when(v >= F.col("_lo"), v)).alias("_wl"),
-        F.max(F.when(v <= F.col("_hi"), v)).alias("_wh"),
-        F.count(F.when((v < F.col("_lo")) | (v > F.col("_hi")), 1)).alias("outlier_count"),
+    f = _fenced(df, keys, col, whis)
+    v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
+    stats = f.groupBy(*keys).agg(
+        F.first("_n").cast("long").alias("n"),
+        F.first("q1").alias("q1"),
+        F.first("median").alias("median"),
+        F.first("q3").alias("q3"),
+        F.min(F.when(v >= lo, v)).alias("_wl"),
+        F.max(F.when(v <= hi, v)).alias("_wh"),
+        F.sum(F.when((v < lo) | (v > hi), F.col("_c")).otherwise(0)).alias("_out"),
     )
-    stats = fences.join(agg, keys, "inner")
     return stats.select(
         *shown,
         "n",
@@ -121,21 +120,25 @@ def box_stats(df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKE
         "q3",
         F.least(F.col("_wl"), F.col("q1")).alias("whisker_low"),
         F.greatest(F.col("_wh"), F.col("q3")).alias("whisker_high"),
-        F.col("outlier_count").cast("long").alias("outlier_count"),
+        F.col("_out").cast("long").alias("outlier_count"),
     )
 
 
 def box_outliers(df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR) -> DataFrame:
-    """The input rows strictly outside their group's fences (NULL keys dropped)."""
+    """The input rows strictly outside their group's fences (NULL keys dropped).
+
+    The fences (one row per group) are joined back to the rows; adaptive execution
+    broadcasts them when the number of groups is small.
+    """
     columns = df.columns
     df, keys, _ = _grouping(df, keys)
-    fences = _fences(df, keys, col, whis).select(*keys, "_lo", "_hi")
+    fences = _fenced(df, keys, col, whis).groupBy(*keys).agg(F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi"))
     rows = df.where(F.col(col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
-    joined = _attach(rows, fences, keys)
-    v = F.col(col).cast("double")
-    return joined.where((v < F.col("_lo")) | (v > F.col("_hi"))).select(*columns)
+    joined = rows.join(fences, list(keys), "inner")
+    value = F.col(col).cast("double")
+    return joined.where((value < F.col("_lo")) | (value > F.col("_hi"))).select(*columns)
 
 
 def rank_groups_by_median(df: DataFrame, key: str, col: str) -> DataFrame:

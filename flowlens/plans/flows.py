@@ -214,8 +214,13 @@ def net_flow_all_periods(
 
 
 def site_codes(sites: DataFrame) -> DataFrame:
-    """Territory codes hosting at least one site (for semi- and anti-joins)."""
-    return sites.where(F.col("country_code").isNotNull()).select("country_code")
+    """Distinct territory codes hosting at least one site, for semi- and anti-joins.
+
+    De-duplicated with a partial aggregate first, so the join side is bounded by the
+    number of territories, not register rows, and adaptive execution can broadcast
+    it once its real size is known.
+    """
+    return sites.where(F.col("country_code").isNotNull()).select("country_code").distinct()
 
 
 def net_flow_with_sites(

@@ -12,6 +12,7 @@ from flowlens.functions.text import count_substring_matches, normalize_whitespac
 from flowlens.operators.distributions import box_outliers, box_stats
 from flowlens.operators.relational import order_columns
 from flowlens.operators.versions import as_of, latest_per_key, version_history
+from flowlens.plans.charts import box_stats_sql
 from flowlens.plans.clean import CLEAN_LINKS_CTE, SQL_WHITESPACE, clean_links
 from flowlens.plans.reports import sections_per_site
 
@@ -82,6 +83,8 @@ _PER_SITE_REGION = f"""SELECT s.site_id, {_CLEAN_REGION.replace('region,', 'c.re
 FROM (SELECT site_id, COUNT(section_type) AS section_count FROM site_sections WHERE site_id IS NOT NULL GROUP BY site_id) s
 JOIN ({_CURRENT}) c ON s.site_id = c.site_id WHERE c.region IS NOT NULL"""
 
+SECTION_COUNT_STATS_BY_REGION_SQL = box_stats_sql(f"SELECT region, section_count AS v FROM ({_PER_SITE_REGION})")
+
 SECTION_COUNT_OUTLIERS_SQL = f"""WITH v AS ({_PER_SITE_REGION}),
 q AS (SELECT region, quantile_cont(section_count, 0.25) AS q1, quantile_cont(section_count, 0.75) AS q3 FROM v GROUP BY region)
 SELECT v.region, v.site_id, v.section_count FROM v JOIN q USING (region)

@@ -69,6 +69,7 @@ CASES = {
     "section_type_by_region": (jobs.section_type_by_region, sites.SECTION_TYPE_BY_REGION_SQL),
     "network_sites_by_region": (jobs.network_sites_by_region, sites.NETWORK_SITES_BY_REGION_SQL),
     "section_count_outliers": (jobs.section_count_outliers, sites.SECTION_COUNT_OUTLIERS_SQL),
+    "section_count_stats_by_region": (jobs.section_count_stats_by_region, sites.SECTION_COUNT_STATS_BY_REGION_SQL),
     "sections_stream_counts": (jobs.sections_stream_counts, reports.SECTIONS_PER_SITE_SQL),
     "flows_stream_clean": (jobs.flows_stream_clean, clean.CLEAN_FLOWS_SQL),
     "links_stream_directory": (jobs.links_stream_directory, clean.CLEAN_LINKS_SQL),
