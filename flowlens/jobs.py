@@ -423,72 +423,103 @@ def sites_vs_flow(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD):
 # Whole runs: export and restartable report builds.
 
 
-def _outputs(spark, data_dir, focal, period) -> dict[str, tuple[Callable[[], DataFrame], list | None]]:
+CLEAN_OUTPUTS = ("clean_sections", "clean_sites", "clean_countries", "clean_flows", "clean_links")
+
+
+def _clean_tables(spark, data_dir) -> dict[str, DataFrame]:
     reg, sec, stock = _register(spark, data_dir), _sections(spark, data_dir), _stock(spark, data_dir)
-    countries = clean.clean_countries(reg)
-    sections = clean.clean_sections(sec)
-    cflows = clean.clean_flows(stock)
-    links = clean.clean_links(reg)
+    return {
+        "clean_sections": clean.clean_sections(sec),
+        "clean_sites": clean.clean_sites(reg),
+        "clean_countries": clean.clean_countries(reg),
+        "clean_flows": clean.clean_flows(stock),
+        "clean_links": clean.clean_links(reg),
+    }
+
+
+def _derived_outputs(t: dict[str, DataFrame], focal, period) -> dict[str, tuple[Callable[[], DataFrame], list | None]]:
+    """Reports and chart tables, built from the five clean tables only (the clean
+    sites table carries every register row the reports join to)."""
+    sites_t, sections, countries, cflows, links = (
+        t["clean_sites"],
+        t["clean_sections"],
+        t["clean_countries"],
+        t["clean_flows"],
+        t["clean_links"],
+    )
 
     def region_flows():
         return charts.region_country_flow(countries, cflows, focal)
 
     return {
-        "clean_sections": (lambda: sections, None),
-        "clean_sites": (lambda: clean.clean_sites(reg), None),
-        "clean_countries": (lambda: countries, None),
-        "clean_flows": (lambda: cflows, None),
-        "clean_links": (lambda: links, None),
         "report_country_summary": (
-            lambda: reports.report_country_summary(reg, sections, countries, cflows, focal, period),
+            lambda: reports.report_country_summary(sites_t, sections, countries, cflows, focal, period),
             COUNTRY_SUMMARY_ORDER,
         ),
-        "report_region_flow": (lambda: reports.report_region_flow(reg, countries, cflows, focal, period), REGION_FLOW_ORDER),
-        "report_network_count": (lambda: reports.report_network_count(links, reg, countries), None),
-        "report_link_directory": (lambda: reports.report_link_directory(links, reg, countries), LINK_DIRECTORY_ORDER),
-        "sites_per_region": (lambda: charts.sites_per_region(reg, countries), SITES_PER_REGION_ORDER),
+        "report_region_flow": (
+            lambda: reports.report_region_flow(sites_t, countries, cflows, focal, period),
+            REGION_FLOW_ORDER,
+        ),
+        "report_network_count": (lambda: reports.report_network_count(links, sites_t, countries), None),
+        "report_link_directory": (
+            lambda: reports.report_link_directory(links, sites_t, countries),
+            LINK_DIRECTORY_ORDER,
+        ),
+        "sites_per_region": (lambda: charts.sites_per_region(sites_t, countries), SITES_PER_REGION_ORDER),
         "region_country_flow": (region_flows, None),
         "region_flow_distribution": (lambda: charts.region_flow_distribution(region_flows()), ["group_rank"]),
         "region_flow_drilldown": (lambda: charts.region_flow_drilldown(region_flows()), None),
-        "sites_vs_flow": (lambda: charts.sites_vs_flow(reg, cflows, focal, period), None),
+        "sites_vs_flow": (lambda: charts.sites_vs_flow(sites_t, cflows, focal, period), None),
     }
 
 
-EXPORTED = (
-    "clean_sections",
-    "clean_sites",
-    "clean_countries",
-    "clean_flows",
-    "clean_links",
-    "report_country_summary",
-    "report_region_flow",
-    "report_network_count",
-    "report_link_directory",
-)
+EXPORTED = (*CLEAN_OUTPUTS, "report_country_summary", "report_region_flow", "report_network_count", "report_link_directory")
 
 
 def _row_counts(spark: SparkSession, paths: dict[str, str], reader) -> DataFrame:
     """``output, row_count`` from reading each written output back."""
-    parts = [reader(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count") for name, path in paths.items()]
+    parts = [
+        reader(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+        for name, path in paths.items()
+    ]
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
 
 
+def _materialize_clean(spark, data_dir, root: str) -> dict[str, DataFrame]:
+    """Write the clean tables once (skipping committed ones) and return reads of
+    them, so every later output starts from them instead of the raw tables."""
+    built = _clean_tables(spark, data_dir)
+    out = {}
+    for name in CLEAN_OUTPUTS:
+        path = f"{root}/{name}"
+        if not is_committed(spark, path):
+            built[name].write.mode("overwrite").parquet(path)
+        out[name] = spark.read.parquet(path)
+    return out
+
+
 def export_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
     """Write the five clean tables and four reports as header-first CSV folders (NULL
-    as an empty field, quotes doubled, sorted reports in order) and list them."""
+    as an empty field, quotes doubled, sorted reports in order) and list them. The
+    clean tables are staged once as Parquet and the reports built from them."""
     root = _run_dir(spark, "export_reports", out_dir)
-    outputs = _outputs(spark, data_dir, focal, period)
+    tables = _materialize_clean(spark, data_dir, f"{root}/_staged")
+    derived = _derived_outputs(tables, focal, period)
     paths = {}
     for name in EXPORTED:
-        build, order = outputs[name]
-        df = build()
-        if order is not None:
-            df = df.orderBy(*order_columns(order))
+        if name in tables:
+            df = tables[name]
+        else:
+            build, order = derived[name]
+            df = build()
+            if order is not None:
+                df = df.orderBy(*order_columns(order))
         paths[name] = f"{root}/{name}"
         csv_sink(df, paths[name], mode="overwrite")
+
     def reader(path: str) -> DataFrame:
         return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
 
@@ -498,13 +529,15 @@ def export_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD,
 def run_all_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
     """Build every clean table, report and chart table as Parquet under ``out_dir``.
 
-    Each output is committed on its own (``_SUCCESS`` marker); a rerun after a stop
-    skips committed outputs and rebuilds only the missing ones. Returns
-    ``output, row_count`` read back from the written outputs.
+    The clean tables are written first and every report and chart table is built
+    from them. Each output is committed on its own (``_SUCCESS`` marker); a rerun
+    after a stop skips committed outputs and rebuilds only the missing ones.
+    Returns ``output, row_count`` read back from the written outputs.
     """
     root = _run_dir(spark, "run_all_reports", out_dir)
-    paths = {}
-    for name, (build, _order) in _outputs(spark, data_dir, focal, period).items():
+    tables = _materialize_clean(spark, data_dir, root)
+    paths = {name: f"{root}/{name}" for name in CLEAN_OUTPUTS}
+    for name, (build, _order) in _derived_outputs(tables, focal, period).items():
         path = f"{root}/{name}"
         if not is_committed(spark, path):
             build().write.mode("overwrite").parquet(path)

@@ -73,8 +73,11 @@ def sections_per_site(sections: DataFrame) -> DataFrame:
 def site_section_histogram(sites: DataFrame, per_site: DataFrame) -> DataFrame:
     """``country_code, site_count, section_count``: per territory, how many named site
     rows have each section count. Sites without section rows drop out."""
-    j = sites.select("site_id", "country_code", "site_name").join(per_site, "site_id", "inner")
-    g = j.groupBy("country_code", "section_count").agg(F.count("site_name").alias("site_count"))
+    # Register versions are collapsed to one row per (site, territory) with their
+    # count of named rows before the join, so versions never enter it.
+    named = sites.groupBy("site_id", "country_code").agg(F.count("site_name").alias("_named"))
+    j = named.join(per_site, "site_id", "inner")
+    g = j.groupBy("country_code", "section_count").agg(F.sum("_named").cast("long").alias("site_count"))
     return g.select("country_code", "site_count", "section_count")
 
 
