@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.operators.profile import table_profile
@@ -339,15 +339,8 @@ def sex_breakdown_mismatch(spark, data_dir):
 
 
 def net_flow_rank_in_region(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD):
-    """Rank of each partner's net inflow within each cleaned region of its current sites."""
     totals = flows.net_flow_totals(_stock(spark, data_dir), focal, period=period)
-    regions = sites.current_regions(_current(spark, data_dir)).where(
-        F.col("region").isNotNull() & F.col("country_code").isNotNull()
-    ).select("country_code", "region").distinct()
-    col = f"net_{period}"
-    j = totals.join(regions, "country_code", "inner")
-    w = Window.partitionBy("region").orderBy(F.col(col).desc(), F.col("country_code").asc())
-    return j.select("region", "country_code", col, F.row_number().over(w).cast("long").alias("rank"))
+    return sites.net_flow_rank_in_region(totals, _current(spark, data_dir), period)
 
 
 # ---------------------------------------------------------------------------
@@ -476,6 +469,33 @@ def _derived_outputs(t: dict[str, DataFrame], focal, period) -> dict[str, tuple[
 EXPORTED = (*CLEAN_OUTPUTS, "report_country_summary", "report_region_flow", "report_network_count", "report_link_directory")
 
 
+def _counts_sql(outputs: dict[str, str]) -> str:
+    return " UNION ALL ".join(
+        f"SELECT '{name}' AS output, COUNT(*) AS row_count FROM ({sql})" for name, sql in outputs.items()
+    )
+
+
+_OUTPUT_SQL = {
+    "clean_sections": clean.CLEAN_SECTIONS_SQL,
+    "clean_sites": clean.CLEAN_SITES_SQL,
+    "clean_countries": clean.CLEAN_COUNTRIES_SQL,
+    "clean_flows": clean.CLEAN_FLOWS_SQL,
+    "clean_links": clean.CLEAN_LINKS_SQL,
+    "report_country_summary": reports.REPORT_COUNTRY_SUMMARY_SQL,
+    "report_region_flow": reports.REPORT_REGION_FLOW_SQL,
+    "report_network_count": reports.REPORT_NETWORK_COUNT_SQL,
+    "report_link_directory": reports.REPORT_LINK_DIRECTORY_SQL,
+    "sites_per_region": charts.SITES_PER_REGION_SQL,
+    "region_country_flow": charts.REGION_COUNTRY_FLOW_SQL,
+    "region_flow_distribution": charts.REGION_FLOW_DISTRIBUTION_SQL,
+    "region_flow_drilldown": charts.REGION_FLOW_DRILLDOWN_SQL,
+    "sites_vs_flow": charts.SITES_VS_FLOW_SQL,
+}
+# Reference SQL (DuckDB dialect): the outputs of a whole run and their row counts.
+RUN_ALL_REPORTS_SQL = _counts_sql(_OUTPUT_SQL)
+EXPORT_REPORTS_SQL = _counts_sql({name: _OUTPUT_SQL[name] for name in EXPORTED})
+
+
 def _row_counts(spark: SparkSession, paths: dict[str, str], reader) -> DataFrame:
     """``output, row_count`` from reading each written output back."""
     parts = [

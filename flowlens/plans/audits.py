@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flowlens.functions.text import canonical_label, normalize_whitespace
 from flowlens.operators.ordering import running_max_before, with_arrival_position
 from flowlens.operators.relational import filter_equals, filter_not_equals
+from flowlens.schemas import SCHEMAS
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -37,6 +38,21 @@ FROM site_sections GROUP BY site_id, section_type, section_name, email, phone, r
 SITE_CHANGES_PER_DAY_SQL = """SELECT DATE '1970-01-01' + CAST(epoch_us(recorded_at) // 86400000000 AS INTEGER) AS day,
        COUNT(*) AS records, COUNT(DISTINCT site_id) AS sites
 FROM site_register GROUP BY 1"""
+
+
+def profile_sql(table: str) -> str:
+    """DuckDB statement for the column profile of one raw table."""
+    fields = SCHEMAS[table].fields
+    return " UNION ALL ".join(
+        f"SELECT CAST({i + 1} AS BIGINT) AS position, '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+        f"COUNT(*) AS row_count, COUNT({f.name}) AS non_null_count FROM {table}"
+        for i, f in enumerate(fields)
+    )
+
+
+PROFILE_SITE_REGISTER_SQL = profile_sql("site_register")
+PROFILE_SITE_SECTIONS_SQL = profile_sql("site_sections")
+PROFILE_MIGRATION_STOCK_SQL = profile_sql("migration_stock")
 LATE_SITE_RECORDS_SQL = """WITH o AS (SELECT site_id, recorded_at,
        MAX(recorded_at) OVER (ORDER BY file_row_number ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev_max
      FROM site_register_ordered)

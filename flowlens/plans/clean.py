@@ -69,6 +69,14 @@ FLOWS_QUARANTINE_SQL = (
     + " THEN 'zero_value' END AS reason FROM migration_stock) "
     "SELECT * FROM labelled WHERE reason IS NOT NULL"
 )
+SECTIONS_QUARANTINE_SQL = """WITH r AS (SELECT s.*, ROW_NUMBER() OVER (
+    PARTITION BY s.site_id, s.section_type, s.section_name, s.email, s.phone, s.recorded_at) AS rn
+  FROM site_sections s)
+SELECT site_id, section_type, recorded_at, CASE
+  WHEN site_id IS NULL THEN 'missing_site_id'
+  WHEN NOT EXISTS (SELECT 1 FROM site_register g WHERE g.site_id = r.site_id) THEN 'unknown_site'
+  WHEN rn > 1 THEN 'duplicate' END AS reason
+FROM r"""
 
 
 # ---------------------------------------------------------------------------

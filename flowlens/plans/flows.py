@@ -125,6 +125,15 @@ d AS (SELECT origin_code AS country_code, 'in' AS dir, * EXCLUDE (origin_code, d
 j AS (SELECT r.region, d.* FROM d JOIN regions r USING (country_code))
 {' UNION ALL '.join(f"SELECT region, '{p}' AS period, CAST(COALESCE(SUM(CASE WHEN dir = 'in' THEN {p} END), 0) AS BIGINT) AS inbound, CAST(COALESCE(SUM(CASE WHEN dir = 'out' THEN {p} END), 0) AS BIGINT) AS outbound FROM j GROUP BY region" for p in PERIODS)}"""
 
+NET_FLOW_FORECAST_SQL = f"""WITH bp AS ({NET_FLOW_BY_PERIOD_SQL}),
+pts AS (SELECT country_code, CAST(substr(period, 2, 4) AS DOUBLE) AS x, CAST(net AS DOUBLE) AS y
+        FROM bp WHERE country_code <> 'JS7')
+SELECT country_code, COUNT(*) AS points, regr_slope(y, x) AS slope_per_year, regr_intercept(y, x) AS intercept,
+       regr_r2(y, x) AS r2, regr_intercept(y, x) + regr_slope(y, x) * 2010.0 AS forecast
+FROM pts GROUP BY country_code"""
+
+CORRIDOR_TOTALS_UPSERT_SQL = f"SELECT origin_code, dest_code, p2000 FROM ({CORRIDOR_TOTALS_SQL})"
+
 SEX_BREAKDOWN_MISMATCH_SQL = f"""WITH v AS (
   {' UNION ALL '.join(f"SELECT origin_code, dest_code, sex, '{p}' AS period, TRY_CAST(regexp_extract({p}, '^(-?[0-9]+)(\\.0+)?$', 1) AS BIGINT) AS value FROM migration_stock WHERE origin_code IS NOT NULL AND dest_code IS NOT NULL" for p in PERIODS)}),
 g AS (SELECT origin_code, dest_code, period,

@@ -14,6 +14,7 @@ from flowlens.operators.relational import order_columns
 from flowlens.operators.versions import as_of, latest_per_key, version_history
 from flowlens.plans.charts import box_stats_sql
 from flowlens.plans.clean import CLEAN_LINKS_CTE, SQL_WHITESPACE, clean_links
+from flowlens.plans.flows import NET_FLOW_TOTALS_SQL
 from flowlens.plans.reports import sections_per_site
 
 DEFAULT_AS_OF = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
@@ -35,6 +36,37 @@ _CLEAN_REGION = (
     "regexp_replace(regexp_replace(region, '[\\s\\p{Z}\\x{0b}\\x{1c}-\\x{1f}\\x{85}]+', ' ', 'g'), '^ | $', '', 'g')"
 )
 
+SITE_REGISTER_CURRENT_SQL = _CURRENT
+SITE_REGISTER_STREAM_UPSERT_SQL = (
+    f"SELECT site_id, site_name, country_code, region, social_links, recorded_at FROM ({_CURRENT})"
+)
+SITE_REGISTER_AS_OF_SQL = (
+    "SELECT site_id, site_name, country_code, region, social_links, recorded_at FROM site_register "
+    "WHERE recorded_at <= TIMESTAMPTZ '2026-01-01 00:00:00+00' QUALIFY ROW_NUMBER() OVER "
+    f"(PARTITION BY site_id ORDER BY recorded_at DESC, {_TIE_BREAK}) = 1"
+)
+# Consecutive distinct versions in time order; rows sharing a time are ordered by the
+# remaining columns (NULL first), the order the Spark job uses.
+_VERSION_ORDER = ", ".join(
+    f"{c} ASC NULLS FIRST"
+    for c in ("site_name", "site_kind", "country_code", "country_name", "region", "city", "address", "social_links")
+)
+SITE_VERSION_HISTORY_SQL = f"""WITH d AS (SELECT DISTINCT * FROM site_register),
+o AS (SELECT site_id, recorded_at, site_name,
+             LAG(site_name) OVER (PARTITION BY site_id ORDER BY recorded_at, {_VERSION_ORDER}) AS prev_name,
+             ROW_NUMBER() OVER (PARTITION BY site_id ORDER BY recorded_at, {_VERSION_ORDER}) AS rn
+      FROM d)
+SELECT site_id, COUNT(*) AS versions, MIN(recorded_at) AS first_at, MAX(recorded_at) AS last_at,
+       CAST(SUM(CASE WHEN rn > 1 AND site_name IS DISTINCT FROM prev_name THEN 1 ELSE 0 END) AS BIGINT) AS name_changes
+FROM o GROUP BY site_id"""
+
+NET_FLOW_RANK_IN_REGION_SQL = f"""WITH t AS ({NET_FLOW_TOTALS_SQL}),
+r AS (SELECT DISTINCT country_code, {_CLEAN_REGION} AS region FROM ({_CURRENT})
+      WHERE region IS NOT NULL AND country_code IS NOT NULL)
+SELECT r.region, t.country_code, t.net_p2000,
+       CAST(ROW_NUMBER() OVER (PARTITION BY r.region ORDER BY t.net_p2000 DESC, t.country_code) AS BIGINT) AS rank
+FROM t JOIN r USING (country_code)"""
+
 SITES_PER_COUNTRY_SQL = f"""SELECT country_code, site_kind, COUNT(*) AS sites, COUNT(site_name) AS named_sites
 FROM ({_CURRENT}) GROUP BY country_code, site_kind"""
 
@@ -200,3 +232,18 @@ def section_count_stats_by_region(sections: DataFrame, current: DataFrame) -> Da
 def section_count_outliers(sections: DataFrame, current: DataFrame) -> DataFrame:
     """Sites whose section count lies outside their region's box-plot fences."""
     return box_outliers(_section_counts_by_region(sections, current), ["region"], "section_count")
+
+
+def net_flow_rank_in_region(totals: DataFrame, current: DataFrame, period: str = "p2000") -> DataFrame:
+    """Rank of each partner's net inflow within each cleaned region of its current
+    sites (descending, ties by code). A code with several regions ranks in each."""
+    regions = (
+        current_regions(current)
+        .where(F.col("region").isNotNull() & F.col("country_code").isNotNull())
+        .select("country_code", "region")
+        .distinct()
+    )
+    col = f"net_{period}"
+    w = Window.partitionBy("region").orderBy(F.col(col).desc(), F.col("country_code").asc())
+    j = totals.join(regions, "country_code", "inner")
+    return j.select("region", "country_code", col, F.row_number().over(w).cast("long").alias("rank"))

@@ -70,6 +70,19 @@ CASES = {
     "network_sites_by_region": (jobs.network_sites_by_region, sites.NETWORK_SITES_BY_REGION_SQL),
     "section_count_outliers": (jobs.section_count_outliers, sites.SECTION_COUNT_OUTLIERS_SQL),
     "section_count_stats_by_region": (jobs.section_count_stats_by_region, sites.SECTION_COUNT_STATS_BY_REGION_SQL),
+    "site_register_current": (jobs.site_register_current, sites.SITE_REGISTER_CURRENT_SQL),
+    "site_register_stream_upsert": (jobs.site_register_stream_upsert, sites.SITE_REGISTER_STREAM_UPSERT_SQL),
+    "site_register_as_of": (jobs.site_register_as_of, sites.SITE_REGISTER_AS_OF_SQL),
+    "site_version_history": (jobs.site_version_history, sites.SITE_VERSION_HISTORY_SQL),
+    "net_flow_rank_in_region": (jobs.net_flow_rank_in_region, sites.NET_FLOW_RANK_IN_REGION_SQL),
+    "net_flow_forecast": (jobs.net_flow_forecast, flows.NET_FLOW_FORECAST_SQL),
+    "corridor_totals_upsert": (jobs.corridor_totals_upsert, flows.CORRIDOR_TOTALS_UPSERT_SQL),
+    "profile_site_register": (jobs.profile_site_register, audits.PROFILE_SITE_REGISTER_SQL),
+    "profile_site_sections": (jobs.profile_site_sections, audits.PROFILE_SITE_SECTIONS_SQL),
+    "profile_migration_stock": (jobs.profile_migration_stock, audits.PROFILE_MIGRATION_STOCK_SQL),
+    "sections_quarantine": (jobs.sections_quarantine, clean.SECTIONS_QUARANTINE_SQL),
+    "run_all_reports": (jobs.run_all_reports, jobs.RUN_ALL_REPORTS_SQL),
+    "export_reports": (jobs.export_reports, jobs.EXPORT_REPORTS_SQL),
     "sections_stream_counts": (jobs.sections_stream_counts, reports.SECTIONS_PER_SITE_SQL),
     "flows_stream_clean": (jobs.flows_stream_clean, clean.CLEAN_FLOWS_SQL),
     "links_stream_directory": (jobs.links_stream_directory, clean.CLEAN_LINKS_SQL),
