@@ -56,16 +56,20 @@ def running_max_before(
 def replicate_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
     """One output row per unit of ``count_col`` (the count column is dropped).
 
-    Rows with large counts are first cut into chunk descriptors, which are hashed
-    across partitions, so one group with a huge count is generated by many tasks.
+    Rows with a count up to ``chunk_rows`` expand where they are, without a shuffle.
+    Larger counts are cut into chunk descriptors that are hashed over all columns and
+    the chunk number, so one row with a huge count is generated by many tasks.
     """
     cols = [c for c in df.columns if c != count_col]
     n = F.col(count_col).cast("long")
-    chunked = df.where(n > 0).withColumn(
-        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows).cast("long")))
-    )
-    chunked = chunked.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), n - F.col("_chunk") * chunk_rows))
-    spread = chunked.repartition(*[F.col(c) for c in cols[:2]], F.col("_chunk"))
-    return spread.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size"))).alias("_copy")).drop(
-        "_copy"
+    one = F.lit(1).cast("long")
+    small = df.where((n > 0) & (n <= chunk_rows)).select(*cols, F.explode(F.sequence(one, n)).alias("_copy"))
+    chunks = df.where(n > chunk_rows).select(
+        *cols,
+        n.alias("_n"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows).cast("long"))).alias("_chunk"),
     )
+    sized = chunks.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_chunk") * chunk_rows))
+    spread = sized.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
+    big = spread.select(*cols, F.explode(F.sequence(one, F.col("_size"))).alias("_copy"))
+    return small.unionByName(big).drop("_copy")

@@ -38,6 +38,9 @@ FROM site_sections GROUP BY site_id, section_type, section_name, email, phone, r
 SITE_CHANGES_PER_DAY_SQL = """SELECT DATE '1970-01-01' + CAST(epoch_us(recorded_at) // 86400000000 AS INTEGER) AS day,
        COUNT(*) AS records, COUNT(DISTINCT site_id) AS sites
 FROM site_register GROUP BY 1"""
+APPROX_SECTION_HEAVY_HITTERS_SQL = """WITH c AS (SELECT site_id, COUNT(*) AS estimated_rows FROM site_sections
+                                   WHERE site_id IS NOT NULL GROUP BY site_id)
+SELECT site_id, estimated_rows FROM c WHERE estimated_rows > 0.01 * (SELECT SUM(estimated_rows) FROM c)"""
 
 
 def profile_sql(table: str) -> str:

@@ -132,6 +132,17 @@ SELECT country_code, COUNT(*) AS points, regr_slope(y, x) AS slope_per_year, reg
        regr_r2(y, x) AS r2, regr_intercept(y, x) + regr_slope(y, x) * 2010.0 AS forecast
 FROM pts GROUP BY country_code"""
 
+# Breadth-first search as a recursive statement, bounded by the number of nodes (no
+# shortest path is longer).
+CORRIDOR_HOPS_FROM_FOCAL_SQL = f"""WITH RECURSIVE ct AS ({CORRIDOR_TOTALS_SQL}),
+e AS (SELECT DISTINCT origin_code AS src, dest_code AS dst FROM ct
+      WHERE origin_code IS NOT NULL AND dest_code IS NOT NULL AND p2000 >= 1000),
+lim AS (SELECT COUNT(*) AS k FROM (SELECT src FROM e UNION SELECT dst FROM e)),
+bfs(node, hops) AS (SELECT 'JS7', 0
+                    UNION SELECT e.dst, b.hops + 1 FROM bfs b JOIN e ON e.src = b.node
+                    WHERE b.hops < (SELECT k FROM lim))
+SELECT node AS country_code, CAST(MIN(hops) AS BIGINT) AS hops FROM bfs WHERE node <> 'JS7' GROUP BY node"""
+
 CORRIDOR_TOTALS_UPSERT_SQL = f"SELECT origin_code, dest_code, p2000 FROM ({CORRIDOR_TOTALS_SQL})"
 
 SEX_BREAKDOWN_MISMATCH_SQL = f"""WITH v AS (

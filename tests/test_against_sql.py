@@ -76,6 +76,8 @@ CASES = {
     "site_version_history": (jobs.site_version_history, sites.SITE_VERSION_HISTORY_SQL),
     "net_flow_rank_in_region": (jobs.net_flow_rank_in_region, sites.NET_FLOW_RANK_IN_REGION_SQL),
     "net_flow_forecast": (jobs.net_flow_forecast, flows.NET_FLOW_FORECAST_SQL),
+    "corridor_hops_from_focal": (jobs.corridor_hops_from_focal, flows.CORRIDOR_HOPS_FROM_FOCAL_SQL),
+    "approx_section_heavy_hitters": (jobs.approx_section_heavy_hitters, audits.APPROX_SECTION_HEAVY_HITTERS_SQL),
     "corridor_totals_upsert": (jobs.corridor_totals_upsert, flows.CORRIDOR_TOTALS_UPSERT_SQL),
     "profile_site_register": (jobs.profile_site_register, audits.PROFILE_SITE_REGISTER_SQL),
     "profile_site_sections": (jobs.profile_site_sections, audits.PROFILE_SITE_SECTIONS_SQL),

@@ -135,3 +135,11 @@ def test_csv_round_trip(spark, scratch):
     csv_sink(df, f"{scratch}/out")
     back = csv_scan(spark, f"{scratch}/out", f"{scratch}/staged", df.schema)
     assert bag(back) == Counter([(" a ", 'q"uote', None), ("x,y", None, "line\nbreak")])
+
+
+def test_replicate_rows_splits_large_counts(spark):
+    from flowlens.operators.ordering import replicate_rows
+
+    df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25), ("d", 1)], "k string, n long")
+    got = Counter(r.k for r in replicate_rows(df, "n", chunk_rows=4).collect())
+    assert got == Counter({"a": 3, "c": 25, "d": 1})
