@@ -24,7 +24,7 @@ from flowlens.sources.csv import csv_sink
 from flowlens.sources.outputs import VersionedTable, is_committed, write_table
 from flowlens.sources.tables import read_table
 from flowlens.streaming.ingest import stream_clean_flows, stream_section_counts
-from flowlens.streaming.register import stream_link_directory, stream_register_upsert
+from flowlens.streaming.register import stream_changes_per_day, stream_link_directory, stream_register_upsert
 from flowlens.streaming.sources import stream_table
 
 
@@ -615,3 +615,10 @@ def links_stream_directory(spark, data_dir, out_dir=None):
     stream = stream_table(spark, data_dir, "site_register")
     return stream_link_directory(stream, f"{root}/links", f"{root}/_checkpoint")
 
+
+def site_changes_per_day_stream(spark, data_dir, out_dir=None):
+    """Records and distinct sites per UTC day, maintained from the register stream;
+    late rows count in their own day however late they arrive."""
+    root = _run_dir(spark, "site_changes_per_day_stream", out_dir)
+    stream = stream_table(spark, data_dir, "site_register")
+    return stream_changes_per_day(spark, stream, f"{root}/per_site_day", f"{root}/_checkpoint")

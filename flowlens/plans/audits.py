@@ -109,9 +109,10 @@ def duplicate_section_rows(sections_raw: DataFrame) -> DataFrame:
     return g.where(F.col("copies") >= 2).select("site_id", "section_type", "section_name", "recorded_at", "copies")
 
 
-def utc_day(ts_col: str) -> Column:
+def utc_day(ts_col: str | Column) -> Column:
     """UTC calendar day of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(F.col(ts_col)) / F.lit(_MICROS_PER_DAY)).cast("int"))
+    ts = F.col(ts_col) if isinstance(ts_col, str) else ts_col
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
 def site_changes_per_day(register: DataFrame) -> DataFrame:

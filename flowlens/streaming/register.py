@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from flowlens.functions.text import classify_by_substring, split_delimited, strip_text
 from flowlens.operators.versions import latest_per_key
+from flowlens.plans.audits import utc_day
 from flowlens.settings import LINK_SEPARATOR, NETWORK_RULES
 from flowlens.sources.outputs import VersionedTable
 from flowlens.streaming.sources import run_until_caught_up
@@ -64,3 +65,33 @@ def stream_link_directory(register_stream: DataFrame, out_path: str, checkpoint:
         .outputMode("append")
     )
     return register_stream.sparkSession.read.parquet(out_path)
+
+
+def stream_changes_per_day(spark: SparkSession, register_stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
+    """Register records and distinct sites per UTC day, maintained from a stream.
+
+    Each micro-batch counts its own rows per (day, site) and adds them to a
+    versioned table of running counts, so a row counts in the day it was recorded
+    however late it arrives: nothing is dropped by a watermark and no state store
+    grows. Snapshot ``b`` is always built from the last committed snapshot before
+    ``b``, so a replayed batch is added once. The daily figures are aggregated from
+    that table.
+    """
+    table = VersionedTable(spark, table_root)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(utc_day("recorded_at").alias("day"), "site_id").agg(
+            F.count(F.lit(1)).alias("records")
+        )
+        prev = table.read(table.latest_version(below=batch_id))
+        if prev is not None:
+            counts = prev.unionByName(counts).groupBy("day", "site_id").agg(F.sum("records").alias("records"))
+        table.write(counts.select("day", "site_id", F.col("records").cast("long").alias("records")), batch_id)
+
+    run_until_caught_up(register_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
+    counts = table.read()
+    if counts is None:
+        return spark.createDataFrame([], "day date, records bigint, sites bigint")
+    return counts.groupBy("day").agg(
+        F.sum("records").cast("long").alias("records"), F.count_distinct("site_id").alias("sites")
+    )

@@ -48,6 +48,7 @@ CASES = {
     "section_type_variants": (jobs.section_type_variants, audits.SECTION_TYPE_VARIANTS_SQL),
     "duplicate_section_rows": (jobs.duplicate_section_rows, audits.DUPLICATE_SECTION_ROWS_SQL),
     "site_changes_per_day": (jobs.site_changes_per_day, audits.SITE_CHANGES_PER_DAY_SQL),
+    "site_changes_per_day_stream": (jobs.site_changes_per_day_stream, audits.SITE_CHANGES_PER_DAY_SQL),
     "net_flow_totals": (jobs.net_flow_totals, flows.NET_FLOW_TOTALS_SQL),
     "net_flow_by_period": (jobs.net_flow_by_period, flows.NET_FLOW_BY_PERIOD_SQL),
     "net_flow_by_sex": (jobs.net_flow_by_sex, flows.NET_FLOW_BY_SEX_SQL),

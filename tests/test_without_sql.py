@@ -15,7 +15,7 @@ from flowlens import jobs
 from flowlens.plans import flows
 from flowlens.sources.tables import read_table
 from flowlens.streaming.ingest import stream_section_counts
-from flowlens.streaming.register import stream_register_upsert
+from flowlens.streaming.register import stream_changes_per_day, stream_register_upsert
 from flowlens.streaming.sources import stream_table
 
 
@@ -163,9 +163,16 @@ def test_export_round_trip(spark, sf0001, scratch):
     assert Counter(tuple(r) for r in back.collect()) == Counter(tuple(r) for r in want.collect())
 
 
-def _split_table(spark, src_dir, name, dest, parts):
-    """Write a table as several files named like deliveries of it."""
-    df = read_table(spark, src_dir, name).withColumn("_part", F.monotonically_increasing_id() % parts)
+def _split_table(spark, src_dir, name, dest, parts, in_order=False):
+    """Write a table as several files named like deliveries of it: rows dealt out
+    round-robin, or (``in_order``) consecutive runs of rows in arrival order."""
+    raw = read_table(spark, src_dir, name)
+    if in_order:
+        total = raw.count()
+        part = F.floor(F.col("_metadata.row_index") * parts / F.lit(total))
+    else:
+        part = F.monotonically_increasing_id() % parts
+    df = raw.withColumn("_part", part)
     for i in range(parts):
         df.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("overwrite").parquet(f"{dest}/tmp{i}")
         (src,) = [f for f in os.listdir(f"{dest}/tmp{i}") if f.endswith(".parquet")]
@@ -215,3 +222,22 @@ def test_register_stream_resumes(spark, sf0001, scratch):
 def test_network_share_adds_to_one(spark, sf0001):
     shares = [r.share for r in jobs.network_share(spark, sf0001).collect()]
     assert sum(shares) == pytest.approx(1.0)
+
+
+def test_daily_changes_stream_resumes(spark, sf0001, scratch):
+    os.makedirs(f"{scratch}/in")
+    # Deliveries follow arrival order; repeated rows may still arrive long after newer ones.
+    _split_table(spark, sf0001, "site_register", scratch, 2, in_order=True)
+    files = sorted(os.listdir(f"{scratch}/in"))
+    os.makedirs(f"{scratch}/held")
+    os.rename(f"{scratch}/in/{files[-1]}", f"{scratch}/held/{files[-1]}")
+
+    def run():
+        stream = stream_table(spark, f"{scratch}/in", "site_register", file_glob="site_register-*.parquet")
+        return stream_changes_per_day(spark, stream, f"{scratch}/per_site_day", f"{scratch}/ck")
+
+    run()
+    os.rename(f"{scratch}/held/{files[-1]}", f"{scratch}/in/{files[-1]}")
+    got = Counter(tuple(r) for r in run().collect())
+    want = Counter(tuple(r) for r in jobs.site_changes_per_day(spark, sf0001).collect())
+    assert got == want
