@@ -3,6 +3,8 @@ over arrival order, and replication of counted rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,50 @@ def running_max_before(
     )
 
 
+def order_chunks(
+    df: DataFrame,
+    keys: Sequence[str],
+    order_col: str,
+    chunk_rows: int = 1_000_000,
+    max_chunks: int = 1024,
+    broadcast_bytes: int = 64 << 20,
+) -> DataFrame:
+    """Attach ``_chunk``: a number that never decreases with ``order_col`` within a
+    key, so that no (key, chunk) holds far more than ``chunk_rows`` rows.
+
+    Keys with at most ``chunk_rows`` rows keep chunk 0. Larger keys get up to
+    ``max_chunks`` boundaries from an approximate percentile of ``order_col``
+    (a partial aggregate, so the hot key is never gathered for it); a row's chunk
+    is the number of boundaries below its value, so rows with equal values share a
+    chunk. The hot keys and their boundaries are checkpointed, so every use of the
+    result sees the same chunks. There are at most ``rows / chunk_rows`` hot keys;
+    their tables are broadcast only below ``broadcast_bytes`` and joined by key
+    otherwise. Without hot keys no join and no percentile is computed at all.
+    """
+    keys = list(keys)
+
+    def bounded(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
+        return F.broadcast(side) if rows * row_bytes <= broadcast_bytes else side
+
+    sizes = (
+        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows).checkpoint()
+    )
+    hot = sizes.count()
+    if hot == 0:
+        return df.withColumn("_chunk", F.lit(0))
+    probs = [i / max_chunks for i in range(1, max_chunks)]
+    accuracy = max(10_000, 4 * max_chunks)
+    sketches = df.join(bounded(sizes, hot, 64), keys, "inner").groupBy(*keys).agg(
+        F.first("_rows").alias("_rows"), F.percentile_approx(order_col, probs, accuracy).alias("_all")
+    )
+    step = F.greatest(F.lit(1), F.ceil(F.lit(max_chunks * chunk_rows) / F.col("_rows")))
+    bounds = sketches.select(*keys, F.filter("_all", lambda b, i: (i + 1) % step == 0).alias("_bounds")).checkpoint()
+    joined = df.join(bounded(bounds, hot, 16 * max_chunks), keys, "left")
+    below = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
+    chunk = F.when(F.col("_bounds").isNotNull(), below).otherwise(F.lit(0))
+    return joined.withColumn("_chunk", chunk).drop("_bounds")
+
+
 def replicate_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
     """One output row per unit of ``count_col`` (the count column is dropped).
 

@@ -143,3 +143,36 @@ def test_replicate_rows_splits_large_counts(spark):
     df = spark.createDataFrame([("a", 3), ("b", 0), ("c", 25), ("d", 1)], "k string, n long")
     got = Counter(r.k for r in replicate_rows(df, "n", chunk_rows=4).collect())
     assert got == Counter({"a": 3, "c": 25, "d": 1})
+
+
+@pytest.mark.parametrize("chunk_rows", [1, 7, 1_000_000])
+def test_split_groups_give_exact_quantiles(spark, chunk_rows):
+    import numpy as np
+
+    from flowlens.operators.distributions import exact_quantiles
+
+    rng = np.random.default_rng(3)
+    hot = [("hot", float(v)) for v in rng.integers(-50, 400, 3000)]
+    cold = [("cold", float(v)) for v in rng.integers(0, 9, 40)]
+    rows = hot + cold + [("one", 5.0), (None, 1.0), ("hot", None), ("cold", 90.0)]
+    df = spark.createDataFrame(rows, "k string, v double")
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", [0.1, 0.25, 0.5, 0.9], chunk_rows=chunk_rows).collect()}
+    for k in ("hot", "cold", "one"):
+        vals = np.array([v for g, v in rows if g == k and v is not None])
+        assert got[k].n == len(vals)
+        assert np.allclose([got[k][2], got[k][3], got[k][4], got[k][5]], np.percentile(vals, [10, 25, 50, 90]))
+    unsplit = bag(box_stats(df, ["k"], "v"))
+    assert bag(box_stats(df, ["k"], "v", chunk_rows=chunk_rows)) == unsplit
+    assert bag(box_outliers(df, ["k"], "v", chunk_rows=chunk_rows)) == bag(box_outliers(df, ["k"], "v"))
+
+
+def test_split_version_history_matches_whole(spark, sf0001):
+    from flowlens.plans import sites
+    from flowlens.sources.tables import read_table
+
+    reg = read_table(spark, sf0001, "site_register")
+    hot = reg.withColumn("site_id", F.lit("one-site"))
+    for df in (reg, hot):
+        whole = bag(sites.site_version_history(df))
+        assert bag(sites.site_version_history(df, chunk_rows=2)) == whole
+        assert bag(sites.site_version_history(df, chunk_rows=50)) == whole
