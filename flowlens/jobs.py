@@ -369,7 +369,7 @@ def report_network_count(spark, data_dir, out_dir=None):
 
 def report_link_directory(spark, data_dir, out_dir=None):
     reg = _register(spark, data_dir)
-    df = reports.report_link_directory(clean.clean_links(reg), reg, clean.clean_countries(reg))
+    df = reports.report_link_directory(clean.clean_links(reg), reg, clean.clean_countries(reg), ordered=False)
     return _exported(spark, df, "report_link_directory", out_dir, LINK_DIRECTORY_ORDER)
 
 
@@ -455,7 +455,7 @@ def _derived_outputs(t: dict[str, DataFrame], focal, period) -> dict[str, tuple[
         ),
         "report_network_count": (lambda: reports.report_network_count(links, sites_t, countries), None),
         "report_link_directory": (
-            lambda: reports.report_link_directory(links, sites_t, countries),
+            lambda: reports.report_link_directory(links, sites_t, countries, ordered=False),
             LINK_DIRECTORY_ORDER,
         ),
         "sites_per_region": (lambda: charts.sites_per_region(sites_t, countries), SITES_PER_REGION_ORDER),

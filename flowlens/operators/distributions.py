@@ -29,20 +29,27 @@ def _qname(p: float) -> str:
     return f"q_{p:g}".replace(".", "_")
 
 
-def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> DataFrame:
+def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> tuple[DataFrame, bool]:
     """``keys, _v, _c, _start, _end, _n``: each distinct value of a group with its
-    number of copies, the 0-based rank range it covers and the group size.
+    number of copies, the 0-based rank range it covers and the group size; and
+    whether any group was split.
 
     Ranks are running sums in value order. A group with more than ``chunk_rows``
     distinct values is cut into value-ordered chunks; each chunk runs its own
     window and adds the copies of all earlier chunks, taken from a table of one row
-    per chunk, so no task orders a whole hot group.
+    per chunk, so no task orders a whole hot group. When no group is that large,
+    each group is ranked by one window.
     """
     clean = df.where(F.col(col).isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
     counted = clean.groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    chunked = order_chunks(counted, keys, "_v", chunk_rows)
+    chunked, split = order_chunks(counted, keys, "_v", chunk_rows)
+    if not split:
+        group = Window.partitionBy(*keys)
+        upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counted.withColumn("_end", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
+        return ranked.withColumn("_start", F.col("_end") - F.col("_c")), False
     part = [*keys, "_chunk"]
     totals = chunked.groupBy(*part).agg(F.sum("_c").alias("_chunk_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -54,7 +61,24 @@ def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> Da
     upto = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = chunked.withColumn("_local_end", F.sum("_c").over(upto))
     ranked = local.join(offsets, part, "inner").withColumn("_end", F.col("_local_end") + F.col("_offset"))
-    return ranked.withColumn("_start", F.col("_end") - F.col("_c")).drop("_chunk", "_local_end", "_offset")
+    return ranked.withColumn("_start", F.col("_end") - F.col("_c")).drop("_chunk", "_local_end", "_offset"), True
+
+
+def _with_quantiles(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """Attach each group's interpolated quantiles to every one of its rows, by a
+    window over the group. Used only when no group was split, so every group fits
+    one task; the window has the ranking's partitioning, so no data moves again."""
+    group = Window.partitionBy(*keys)
+    out = ranked
+    for p, name in zip(probs, names):
+        pos = F.lit(p) * (F.col("_n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
+        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
+        lo_v = F.max(F.when(at_lo, F.col("_v"))).over(group)
+        hi_v = F.max(F.when(at_hi, F.col("_v"))).over(group)
+        out = out.withColumn(name, lo_v + (pos - lo) * (hi_v - lo_v))
+    return out
 
 
 def _quantiles(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
@@ -91,7 +115,13 @@ def exact_quantiles(
     """
     names = list(names or [_qname(p) for p in probs])
     keys = list(keys)
-    q = _quantiles(_ranked(df, keys, col, chunk_rows), keys, probs, names)
+    ranked, split = _ranked(df, keys, col, chunk_rows)
+    if split:
+        q = _quantiles(ranked, keys, probs, names)
+    else:
+        q = _with_quantiles(ranked, keys, probs, names).groupBy(*keys).agg(
+            F.first("_n").alias("_n"), *[F.first(name).alias(name) for name in names]
+        )
     return q.select(*keys, F.col("_n").cast("long").alias("n"), *names)
 
 
@@ -111,13 +141,14 @@ def _grouping(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str],
     return df.withColumn(_ALL, F.lit(0)), [_ALL], []
 
 
-def _fences(ranked: DataFrame, keys: Sequence[str], whis: float) -> DataFrame:
-    """One row per group: ``keys, _n, q1, median, q3, _lo, _hi`` (the Tukey fences)."""
-    q = _quantiles(ranked, keys, [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+def _fenced(q: DataFrame, whis: float) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     return q.withColumn("_lo", F.col("q1") - whis * iqr).withColumn("_hi", F.col("q3") + whis * iqr)
 
 
+_QUARTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
+
+
 def box_stats(
     df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR, chunk_rows: int = CHUNK_ROWS
 ) -> DataFrame:
@@ -126,25 +157,35 @@ def box_stats(
 
     Each whisker is the most extreme value on or inside its fence, held at the box
     edge when no such value lies outside the box. Everything is computed from the
-    distinct values of each group with their copy counts: the quartiles by one
-    aggregate, the whiskers and outliers by another after the per-group fences are
-    joined back (adaptive execution broadcasts them or splits a skewed group).
+    distinct values of each group with their copy counts. Without split groups the
+    quartiles are windows over each group and the whole result one aggregate; with
+    split groups the quartiles come from one aggregate and the whiskers from a
+    second after the per-group fences are joined back (adaptive execution
+    broadcasts them or splits a skewed group).
     """
     df, keys, shown = _grouping(df, keys)
-    ranked = _ranked(df, keys, col, chunk_rows)
-    fences = _fences(ranked, keys, whis)
+    ranked, split = _ranked(df, keys, col, chunk_rows)
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    edges = (
-        ranked.select(*keys, "_v", "_c")
-        .join(fences.select(*keys, "_lo", "_hi"), list(keys), "inner")
-        .groupBy(*keys)
-        .agg(
-            F.min(F.when(v >= lo, v)).alias("_wl"),
-            F.max(F.when(v <= hi, v)).alias("_wh"),
-            F.sum(F.when((v < lo) | (v > hi), F.col("_c")).otherwise(0)).alias("_out"),
+    edges = [
+        F.min(F.when(v >= lo, v)).alias("_wl"),
+        F.max(F.when(v <= hi, v)).alias("_wh"),
+        F.sum(F.when((v < lo) | (v > hi), F.col("_c")).otherwise(0)).alias("_out"),
+    ]
+    if split:
+        fences = _fenced(_quantiles(ranked, keys, *_QUARTILES), whis)
+        per_group = (
+            ranked.select(*keys, "_v", "_c")
+            .join(fences.select(*keys, "_lo", "_hi"), list(keys), "inner")
+            .groupBy(*keys)
+            .agg(*edges)
+        )
+        stats = fences.join(per_group, list(keys), "inner")
+    else:
+        f = _fenced(_with_quantiles(ranked, keys, *_QUARTILES), whis)
+        stats = f.groupBy(*keys).agg(
+            F.first("_n").alias("_n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
+            F.first("q3").alias("q3"), *edges,
         )
-    )
-    stats = fences.join(edges, list(keys), "inner")
     return stats.select(
         *shown,
         F.col("_n").cast("long").alias("n"),
@@ -167,7 +208,13 @@ def box_outliers(
     """
     columns = df.columns
     df, keys, _ = _grouping(df, keys)
-    fences = _fences(_ranked(df, keys, col, chunk_rows), keys, whis).select(*keys, "_lo", "_hi")
+    ranked, split = _ranked(df, keys, col, chunk_rows)
+    if split:
+        fences = _fenced(_quantiles(ranked, keys, *_QUARTILES), whis).select(*keys, "_lo", "_hi")
+    else:
+        fences = _fenced(_with_quantiles(ranked, keys, *_QUARTILES), whis).groupBy(*keys).agg(
+            F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")
+        )
     rows = df.where(F.col(col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())

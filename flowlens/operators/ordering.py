@@ -62,9 +62,11 @@ def order_chunks(
     chunk_rows: int = 1_000_000,
     max_chunks: int = 1024,
     broadcast_bytes: int = 64 << 20,
-) -> DataFrame:
+) -> tuple[DataFrame, bool]:
     """Attach ``_chunk``: a number that never decreases with ``order_col`` within a
-    key, so that no (key, chunk) holds far more than ``chunk_rows`` rows.
+    key, so that no (key, chunk) holds far more than ``chunk_rows`` rows. Also
+    returns whether any key was split, so callers can keep a simpler plan when no
+    key is that large.
 
     Keys with at most ``chunk_rows`` rows keep chunk 0. Larger keys get up to
     ``max_chunks`` boundaries from an approximate percentile of ``order_col``
@@ -80,12 +82,11 @@ def order_chunks(
     def bounded(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
         return F.broadcast(side) if rows * row_bytes <= broadcast_bytes else side
 
-    sizes = (
-        df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows).checkpoint()
-    )
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
+    if sizes.isEmpty():
+        return df.withColumn("_chunk", F.lit(0)), False
+    sizes = sizes.checkpoint()
     hot = sizes.count()
-    if hot == 0:
-        return df.withColumn("_chunk", F.lit(0))
     probs = [i / max_chunks for i in range(1, max_chunks)]
     accuracy = max(10_000, 4 * max_chunks)
     sketches = df.join(bounded(sizes, hot, 64), keys, "inner").groupBy(*keys).agg(
@@ -96,7 +97,7 @@ def order_chunks(
     joined = df.join(bounded(bounds, hot, 16 * max_chunks), keys, "left")
     below = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
     chunk = F.when(F.col("_bounds").isNotNull(), below).otherwise(F.lit(0))
-    return joined.withColumn("_chunk", chunk).drop("_bounds")
+    return joined.withColumn("_chunk", chunk).drop("_bounds"), True
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:

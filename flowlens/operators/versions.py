@@ -45,11 +45,18 @@ def version_history(df: DataFrame, key: str, order_col: str, tracked: str, chunk
     """
     distinct = df.distinct()
     rest = [c for c in df.columns if c not in (key, order_col)]
-    chunked = order_chunks(distinct, [key], order_col, chunk_rows)
+    chunked, split = order_chunks(distinct, [key], order_col, chunk_rows)
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order_col), *[F.col(c) for c in rest])
     prev = F.lag(F.col(tracked)).over(w)
     is_first = F.row_number().over(w) == 1
     flagged = chunked.withColumn("_changed", F.when(~is_first & ~prev.eqNullSafe(F.col(tracked)), 1).otherwise(0))
+    if not split:
+        return flagged.groupBy(key).agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.min(order_col).alias("first_at"),
+            F.max(order_col).alias("last_at"),
+            F.sum("_changed").cast("long").alias("name_changes"),
+        )
     version = F.struct(F.col(order_col), *[F.col(c) for c in rest])
     per_chunk = flagged.groupBy(key, "_chunk").agg(
         F.count(F.lit(1)).alias("_versions"),

@@ -166,11 +166,12 @@ def report_network_count(links: DataFrame, sites: DataFrame, countries: DataFram
     return j.groupBy("country_name").agg(F.count_distinct("network").alias("network_count"))
 
 
-def report_link_directory(links: DataFrame, sites: DataFrame, countries: DataFrame) -> DataFrame:
+def report_link_directory(links: DataFrame, sites: DataFrame, countries: DataFrame, ordered: bool = True) -> DataFrame:
     """Report 4: ``country_name, site_id, network, url`` for every joined link,
-    sorted on all four ascending, NULLs last, binary string order."""
+    sorted on all four ascending, NULLs last, binary string order. Pass
+    ``ordered=False`` when the rows are sorted later anyway (after staging), to
+    skip one global sort of a row-level report."""
     j = links.join(sites.select("site_id", "country_code"), "site_id", "inner")
     j = j.join(countries.select("country_code", "country_name"), "country_code", "inner")
-    return j.select("country_name", "site_id", "network", "url").orderBy(
-        *order_columns(["country_name", "site_id", "network", "url"])
-    )
+    out = j.select("country_name", "site_id", "network", "url")
+    return out.orderBy(*order_columns(["country_name", "site_id", "network", "url"])) if ordered else out
