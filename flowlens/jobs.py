@@ -229,6 +229,10 @@ def section_count_stats_by_region(spark, data_dir):
     return sites.section_count_stats_by_region(clean.clean_sections(_sections(spark, data_dir)), _current(spark, data_dir))
 
 
+def section_count_stats_by_kind(spark, data_dir):
+    return sites.section_count_stats_by_kind(clean.clean_sections(_sections(spark, data_dir)), _current(spark, data_dir))
+
+
 def section_count_outliers(spark, data_dir):
     return sites.section_count_outliers(clean.clean_sections(_sections(spark, data_dir)), _current(spark, data_dir))
 

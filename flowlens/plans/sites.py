@@ -117,6 +117,14 @@ JOIN ({_CURRENT}) c ON s.site_id = c.site_id WHERE c.region IS NOT NULL"""
 
 SECTION_COUNT_STATS_BY_REGION_SQL = box_stats_sql(f"SELECT region, section_count AS v FROM ({_PER_SITE_REGION})")
 
+_PER_SITE_KIND = f"""SELECT s.site_id, c.site_kind, s.section_count
+FROM (SELECT site_id, COUNT(section_type) AS section_count FROM site_sections WHERE site_id IS NOT NULL GROUP BY site_id) s
+JOIN ({_CURRENT}) c ON s.site_id = c.site_id WHERE c.site_kind IS NOT NULL"""
+
+SECTION_COUNT_STATS_BY_KIND_SQL = box_stats_sql(
+    f"SELECT site_kind, section_count AS v FROM ({_PER_SITE_KIND})", key="site_kind"
+)
+
 SECTION_COUNT_OUTLIERS_SQL = f"""WITH v AS ({_PER_SITE_REGION}),
 q AS (SELECT region, quantile_cont(section_count, 0.25) AS q1, quantile_cont(section_count, 0.75) AS q3 FROM v GROUP BY region)
 SELECT v.region, v.site_id, v.section_count FROM v JOIN q USING (region)
@@ -230,6 +238,15 @@ def section_count_stats_by_region(sections: DataFrame, current: DataFrame) -> Da
     return box_stats(_section_counts_by_region(sections, current), ["region"], "section_count")
 
 
+def section_count_stats_by_kind(sections: DataFrame, current: DataFrame) -> DataFrame:
+    """Box-plot statistics of sections per current site, per site kind as recorded
+    (embassy, consulate, ...), to compare how fully each kind of site is staffed.
+    Sites without a kind are left out."""
+    kinds = current.where(F.col("site_kind").isNotNull()).select("site_id", "site_kind")
+    counts = sections_per_site(sections).join(kinds, "site_id", "inner")
+    return box_stats(counts.select("site_kind", "section_count"), ["site_kind"], "section_count")
+
+
 def section_count_outliers(sections: DataFrame, current: DataFrame) -> DataFrame:
     """Sites whose section count lies outside their region's box-plot fences."""
     return box_outliers(_section_counts_by_region(sections, current), ["region"], "section_count")

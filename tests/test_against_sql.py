@@ -44,6 +44,7 @@ CASES = {
     "non_section_rows": (jobs.non_section_rows, audits.NON_SECTION_ROWS_SQL),
     "sections_of_type": (jobs.sections_of_type, audits.SECTIONS_OF_TYPE_SQL),
     "region_labels_normalized": (jobs.region_labels_normalized, audits.REGION_LABELS_NORMALIZED_SQL),
+    "section_count_stats_by_kind": (jobs.section_count_stats_by_kind, sites.SECTION_COUNT_STATS_BY_KIND_SQL),
     "country_name_variants": (jobs.country_name_variants, audits.COUNTRY_NAME_VARIANTS_SQL),
     "section_type_variants": (jobs.section_type_variants, audits.SECTION_TYPE_VARIANTS_SQL),
     "duplicate_section_rows": (jobs.duplicate_section_rows, audits.DUPLICATE_SECTION_ROWS_SQL),
