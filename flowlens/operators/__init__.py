@@ -10,7 +10,7 @@ from flowlens.operators.distributions import (
     rank_groups_by_median,
 )
 from flowlens.operators.graph import hops_from
-from flowlens.operators.ordering import replicate_rows, running_max_before, with_arrival_position
+from flowlens.operators.ordering import order_chunks, replicate_rows, running_max_before, with_arrival_position
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import (
     anti_join,
@@ -56,6 +56,7 @@ __all__ = [
     "inner_join",
     "join_group_count",
     "latest_per_key",
+    "order_chunks",
     "order_columns",
     "project_rename",
     "rank_groups_by_median",
