@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flowlens.session import use_checkpoint_dir
+
 
 def hops_from(
     spark: SparkSession,
@@ -25,6 +27,7 @@ def hops_from(
     links = edges.select(F.col(src).alias("_src"), F.col(dst).alias("_dst")).where(
         F.col("_src").isNotNull() & F.col("_dst").isNotNull()
     ).distinct()
+    use_checkpoint_dir(spark)
     links = links.checkpoint()
     reached = spark.range(1).select(F.lit(start).alias("node"), F.lit(0).cast("long").alias("hops"))
     frontier = reached.select("node")

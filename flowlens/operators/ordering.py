@@ -1,5 +1,6 @@
 """Order-aware helpers that scale: arrival position of file rows, running maxima
-over arrival order, and replication of counted rows."""
+over arrival order, value-ordered chunks of oversized keys, and replication of
+counted rows."""
 
 from __future__ import annotations
 
@@ -8,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flowlens.session import use_checkpoint_dir
+
 
 def with_arrival_position(df: DataFrame, file_col: str = "_file", row_col: str = "_row") -> DataFrame:
     """Attach each row's file and row index within that file (arrival order).
@@ -85,6 +88,7 @@ def order_chunks(
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
     if sizes.isEmpty():
         return df.withColumn("_chunk", F.lit(0)), False
+    use_checkpoint_dir(df.sparkSession)
     sizes = sizes.checkpoint()
     hot = sizes.count()
     probs = [i / max_chunks for i in range(1, max_chunks)]

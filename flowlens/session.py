@@ -49,6 +49,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def use_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared folder the session names.
+
+    ``checkpoint`` reads the folder from the SparkContext; when only the session
+    setting ``spark.checkpoint.dir`` names it, it is handed to the context. A folder
+    already set on the context is left as it is.
+    """
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of a job, under the shared checkpoint folder."""
     return f"{checkpoint_root(spark)}/flowlens-runs/{label}-{uuid.uuid4().hex[:12]}"
