@@ -44,7 +44,7 @@ def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> tu
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
     counted = clean.groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    chunked, split = order_chunks(counted, keys, "_v", chunk_rows)
+    chunked, split = order_chunks(counted, keys, "_v", chunk_rows, bound=clean.select(*keys))
     if not split:
         group = Window.partitionBy(*keys)
         upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -65,6 +65,7 @@ def order_chunks(
     chunk_rows: int = 1_000_000,
     max_chunks: int = 1024,
     broadcast_bytes: int = 64 << 20,
+    bound: DataFrame | None = None,
 ) -> tuple[DataFrame, bool]:
     """Attach ``_chunk``: a number that never decreases with ``order_col`` within a
     key, so that no (key, chunk) holds far more than ``chunk_rows`` rows. Also
@@ -79,13 +80,23 @@ def order_chunks(
     result sees the same chunks. There are at most ``rows / chunk_rows`` hot keys;
     their tables are broadcast only below ``broadcast_bytes`` and joined by key
     otherwise. Without hot keys no join and no percentile is computed at all.
+
+    ``bound`` is an optional DataFrame with the same key columns and at least as
+    many rows per key as ``df`` (for example the rows ``df`` was de-duplicated or
+    counted from). It is checked first: counting its rows per key is a partial
+    aggregate that shuffles one row per key and task, not the rows themselves.
     """
     keys = list(keys)
 
     def bounded(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
         return F.broadcast(side) if rows * row_bytes <= broadcast_bytes else side
 
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
+    def oversized(frame: DataFrame) -> DataFrame:
+        return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
+
+    if bound is not None and oversized(bound).isEmpty():
+        return df.withColumn("_chunk", F.lit(0)), False
+    sizes = oversized(df)
     if sizes.isEmpty():
         return df.withColumn("_chunk", F.lit(0)), False
     use_checkpoint_dir(df.sparkSession)

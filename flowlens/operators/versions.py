@@ -45,7 +45,7 @@ def version_history(df: DataFrame, key: str, order_col: str, tracked: str, chunk
     """
     distinct = df.distinct()
     rest = [c for c in df.columns if c not in (key, order_col)]
-    chunked, split = order_chunks(distinct, [key], order_col, chunk_rows)
+    chunked, split = order_chunks(distinct, [key], order_col, chunk_rows, bound=df.select(key))
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order_col), *[F.col(c) for c in rest])
     prev = F.lag(F.col(tracked)).over(w)
     is_first = F.row_number().over(w) == 1
