@@ -104,15 +104,16 @@ def flows_quarantine(spark, data_dir, out_dir=None):
 
 
 def sections_quarantine(spark, data_dir, out_dir=None):
-    """Label every raw section row, then write accepted rows to the clean sections
-    table and rejected rows with their reason to the quarantine table."""
+    """Label every raw section row and write the labelled rows once, partitioned by
+    whether they were accepted: ``sections/accepted=true`` under the run folder is
+    the clean sections table (``reason`` NULL) and ``sections/accepted=false`` the
+    quarantine table with its reasons. One write and no re-read; each table is read
+    alone by partition pruning. Returns all labelled rows."""
     root = _run_dir(spark, "sections_quarantine", out_dir)
-    labelled = write_table(
-        clean.sections_quarantine(_sections(spark, data_dir), _register(spark, data_dir)), f"{root}/labelled"
-    )
-    write_table(labelled.where(F.col("reason").isNull()).drop("reason"), f"{root}/sections_accepted")
-    write_table(labelled.where(F.col("reason").isNotNull()), f"{root}/sections_quarantine")
-    return labelled
+    labelled = clean.sections_quarantine(_sections(spark, data_dir), _register(spark, data_dir))
+    path = f"{root}/sections"
+    labelled.withColumn("accepted", F.col("reason").isNull()).write.mode("overwrite").partitionBy("accepted").parquet(path)
+    return spark.read.parquet(path).drop("accepted")
 
 
 # ---------------------------------------------------------------------------

@@ -72,6 +72,21 @@ def test_sections_quarantine_law(spark, sf001):
     assert counts.get("missing_site_id", 0) == raw.site_id.isna().sum()
 
 
+def test_sections_quarantine_tables_read_alone(spark, sf001, scratch):
+    labelled = jobs.sections_quarantine(spark, sf001, out_dir=scratch)
+    folder = os.path.join(scratch, "sections")
+    accepted = spark.read.parquet(os.path.join(folder, "accepted=true"))
+    quarantined = spark.read.parquet(os.path.join(folder, "accepted=false"))
+    assert accepted.where(F.col("reason").isNotNull()).count() == 0
+    assert quarantined.where(F.col("reason").isNull()).count() == 0
+    cols = ["site_id", "section_type", "recorded_at"]
+    raw = read_table(spark, sf001, "site_sections")
+    known = read_table(spark, sf001, "site_register").select("site_id").distinct()
+    want = Counter(tuple(r) for r in raw.join(known, "site_id", "left_semi").select(*cols).distinct().collect())
+    assert Counter(tuple(r) for r in accepted.select(*cols).collect()) == want
+    assert accepted.count() + quarantined.count() == labelled.count()
+
+
 def test_profile_counts(spark, sf001):
     prof = jobs.profile_site_sections(spark, sf001).toPandas()
     raw = read_table(spark, sf001, "site_sections").toPandas()
