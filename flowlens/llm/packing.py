@@ -30,7 +30,7 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Id written after each document.
 END_OF_DOCUMENT = 0
 
-_PIECE = "start long, length long, ids_crc32 long, ids array<int>"
+_PIECE = "start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
 
 
 def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
@@ -57,7 +57,7 @@ def _ids(path: str) -> ChunkMemory:
 
 
 def text_pieces(text: Column | str, rank_path: str, max_length: int = MAX_LENGTH, with_ids: bool = True) -> Column:
-    """Array of the pieces of a text: start, length, ids_crc32 and, if wanted, the ids."""
+    """Array of the pieces of a text: start, length, ids_crc32, doc_tokens and, if wanted, the ids."""
     if max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
 
@@ -90,8 +90,10 @@ def _as_lists(counts: list[int], starts: list[int], lengths: list[int], sums: li
     else:
         offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
         id_lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-    fields = [pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(sums, pa.int64()), id_lists]
-    structs = pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32", "ids"])
+    pieces, size = np.array(counts[1:], np.int64), np.array(lengths, np.int64)
+    totals = np.repeat(np.add.reduceat(size, np.cumsum(counts)[:-1]), pieces) if len(pieces) else size
+    fields = [pa.array(starts, pa.int64()), pa.array(size), pa.array(sums, pa.int64()), pa.array(totals), id_lists]
+    structs = pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32", "doc_tokens", "ids"])
     return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), structs)
 
 
@@ -111,11 +113,8 @@ def pack_documents(
     doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset (always 0, as each
     sequence is one piece) and, if ``with_ids``, input_ids.
     """
-    cut = docs.select(
-        F.col(id_col).alias("doc_id"), text_pieces(text_col, rank_path, max_length, with_ids).alias("pieces")
-    )
-    last = F.element_at("pieces", -1)
-    rows = cut.select("doc_id", (last["start"] + last["length"]).alias("doc_tokens"), F.inline("pieces"))
+    # The pieces are used once, so Spark encodes each text once.
+    rows = docs.select(F.col(id_col).alias("doc_id"), F.inline(text_pieces(text_col, rank_path, max_length, with_ids)))
     return rows.select(
         "doc_id",
         "start",
