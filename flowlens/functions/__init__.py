@@ -1,7 +1,6 @@
 """Column-level building blocks (text and number expressions)."""
 
 from flowlens.functions.numbers import (
-    column_difference,
     is_missing,
     is_whole_number,
     parse_whole_strict,
@@ -20,7 +19,6 @@ from flowlens.functions.text import (
 __all__ = [
     "canonical_label",
     "classify_by_substring",
-    "column_difference",
     "count_substring_matches",
     "is_missing",
     "is_whole_number",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.settings import MISSING_MARK
 
 # A whole number in decimal, optionally written with a '.0' part (as a float export does).
-WHOLE_NUMBER_PATTERN = r"^-?[0-9]+(\.0+)?$"
+WHOLE_NUMBER_PATTERN = r"\A-?[0-9]+(\.0)?\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -58,8 +58,3 @@ def parse_whole_strict(c: Column | str, name: str | None = None, mark: str = MIS
 def row_total(cols: Sequence[Column | str]) -> Column:
     """Sum of the columns within a row; NULL propagates."""
     return functools.reduce(operator.add, [_col(c) for c in cols])
-
-
-def column_difference(a: Column | str, b: Column | str) -> Column:
-    """One measure minus another."""
-    return _col(a) - _col(b)

@@ -5,7 +5,8 @@ and returns its result as a DataFrame.
 Jobs whose purpose is to produce a table (clean tables, reports, quarantines,
 upserts) write it under a fresh run folder inside the shared checkpoint folder
 (``spark.checkpoint.dir``) and return a read of what was written; pass ``out_dir``
-to choose the folder. Analyses return their lazy DataFrame.
+to choose the folder. Nothing in it is replaced: where an output exists, the next one
+gets a number behind its name. Analyses return their lazy DataFrame.
 """
 
 from __future__ import annotations
@@ -18,11 +19,11 @@ from pyspark.sql import functions as F
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import order_columns
 from flowlens.plans import audits, charts, clean, flows, reports, sites
-from flowlens.session import new_run_dir
-from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD
-from flowlens.sources.csv import csv_sink
-from flowlens.sources.outputs import VersionedTable, is_committed, write_table
-from flowlens.sources.tables import read_table
+from flowlens.session import new_run_dir, use_checkpoint_dir
+from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD, RAW_TABLES
+from flowlens.sources.csv import csv_read_back, csv_sink
+from flowlens.sources.outputs import VersionedTable, build_from, built_from, free_path, input_state, write_table
+from flowlens.sources.tables import read_table, table_path
 from flowlens.streaming.ingest import stream_clean_flows, stream_section_counts
 from flowlens.streaming.register import stream_changes_per_day, stream_link_directory, stream_register_upsert
 from flowlens.streaming.sources import stream_table
@@ -57,16 +58,26 @@ def _written(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
 
 
 def _exported(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None, order=None) -> DataFrame:
-    """Materialise a report once as Parquet, export it as header-first CSV from there,
-    and return it (re-sorted when the report has an order)."""
+    """Build a report once, export it as header-first CSV and return it. A report with an
+    order is sorted once and kept as a checkpoint, which holds its order."""
     root = _run_dir(spark, name, out_dir)
-    table = write_table(df, f"{root}/{name}")
-    csv_sink(table if order is None else table.orderBy(*order_columns(order)), f"{root}/{name}.csv", mode="overwrite")
-    return table if order is None else table.orderBy(*order_columns(order))
+    if order is None:
+        table = write_table(df, f"{root}/{name}")
+    else:
+        use_checkpoint_dir(spark)
+        table = _sorted(df, order).checkpoint()
+    csv_sink(table, free_path(spark, f"{root}/{name}.csv"))
+    return table
+
+
+def _sorted(df: DataFrame, order) -> DataFrame:
+    """Sort by the given columns; equal rows may lie in several partitions."""
+    numbered = df.withColumn("_number", F.monotonically_increasing_id())
+    return numbered.orderBy(*order_columns(order), "_number").drop("_number")
 
 
 # Sort orders of the ordered outputs.
-COUNTRY_SUMMARY_ORDER = [("site_count", "desc"), "country_name", "net_flow", "avg_sections"]
+COUNTRY_SUMMARY_ORDER = [("site_count", "desc"), "country_name", "avg_sections", "net_flow"]
 REGION_FLOW_ORDER = [("region", "desc")]
 LINK_DIRECTORY_ORDER = ["country_name", "site_id", "network", "url"]
 SITES_PER_REGION_ORDER = [("site_count", "desc"), "region"]
@@ -104,16 +115,16 @@ def flows_quarantine(spark, data_dir, out_dir=None):
 
 
 def sections_quarantine(spark, data_dir, out_dir=None):
-    """Label every raw section row and write the labelled rows once, partitioned by
-    whether they were accepted: ``sections/accepted=true`` under the run folder is
-    the clean sections table (``reason`` NULL) and ``sections/accepted=false`` the
-    quarantine table with its reasons. One write and no re-read; each table is read
-    alone by partition pruning. Returns all labelled rows."""
+    """Label every raw section row, and write the accepted rows to the clean sections
+    table and the rejected ones, with their reasons, to the quarantine table. Returns all
+    labelled rows."""
     root = _run_dir(spark, "sections_quarantine", out_dir)
-    labelled = clean.sections_quarantine(_sections(spark, data_dir), _register(spark, data_dir))
-    path = f"{root}/sections"
-    labelled.withColumn("accepted", F.col("reason").isNull()).write.mode("overwrite").partitionBy("accepted").parquet(path)
-    return spark.read.parquet(path).drop("accepted")
+    labels = clean.sections_quarantine(_sections(spark, data_dir), _register(spark, data_dir))
+    labelled = write_table(labels, f"{root}/labelled")
+    accepted = F.col("reason").isNull()
+    write_table(labelled.where(accepted).select("site_id", "section_type"), f"{root}/clean_sections")
+    write_table(labelled.where(~accepted), f"{root}/quarantine")
+    return labelled
 
 
 # ---------------------------------------------------------------------------
@@ -123,7 +134,7 @@ def sections_quarantine(spark, data_dir, out_dir=None):
 def site_register_current(spark, data_dir, out_dir=None):
     """Upsert the register into the current-site table (a new committed snapshot)."""
     table = VersionedTable(spark, f"{_run_dir(spark, 'site_register_current', out_dir)}/site_register_current")
-    prev = table.read()
+    prev = table.latest()
     updates = _register(spark, data_dir)
     merged = sites.site_register_current(updates if prev is None else prev.unionByName(updates))
     return table.write(merged, (table.latest_version() or 0) + 1)
@@ -360,10 +371,14 @@ def report_country_summary(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_
     return _exported(spark, df, "report_country_summary", out_dir, COUNTRY_SUMMARY_ORDER)
 
 
-def report_region_flow(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
+def region_flow(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD):
+    """Report 2 without its export."""
     reg = _register(spark, data_dir)
-    df = reports.report_region_flow(reg, clean.clean_countries(reg), _clean_flows(spark, data_dir), focal, period)
-    return _exported(spark, df, "report_region_flow", out_dir, REGION_FLOW_ORDER)
+    return reports.report_region_flow(reg, clean.clean_countries(reg), _clean_flows(spark, data_dir), focal, period)
+
+
+def report_region_flow(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
+    return _exported(spark, region_flow(spark, data_dir, focal, period), "report_region_flow", out_dir, REGION_FLOW_ORDER)
 
 
 def report_network_count(spark, data_dir, out_dir=None):
@@ -379,8 +394,15 @@ def report_link_directory(spark, data_dir, out_dir=None):
 
 
 def region_flow_report_job(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
-    """Whole minimal job: raw flows and register in, report 2 out as a file."""
-    return report_region_flow(spark, data_dir, focal, period, out_dir)
+    """Whole minimal job: raw flows and register in, report 2 out as a file.
+
+    The clean flows are written first, so an unreadable period value fails the job even
+    where no row of the focal territory is near it.
+    """
+    root, reg = _run_dir(spark, "region_flow_report_job", out_dir), _register(spark, data_dir)
+    cflows = write_table(_clean_flows(spark, data_dir), f"{root}/clean_flows")
+    df = reports.report_region_flow(reg, clean.clean_countries(reg), cflows, focal, period)
+    return _exported(spark, df, "report_region_flow", root, REGION_FLOW_ORDER)
 
 
 def sites_per_region(spark, data_dir):
@@ -501,11 +523,11 @@ RUN_ALL_REPORTS_SQL = _counts_sql(_OUTPUT_SQL)
 EXPORT_REPORTS_SQL = _counts_sql({name: _OUTPUT_SQL[name] for name in EXPORTED})
 
 
-def _row_counts(spark: SparkSession, paths: dict[str, str], reader) -> DataFrame:
-    """``output, row_count`` from reading each written output back."""
+def _row_counts(written: dict[str, DataFrame]) -> DataFrame:
+    """``output, row_count`` from reads of the written outputs."""
     parts = [
-        reader(path).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
-        for name, path in paths.items()
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("output"), "row_count")
+        for name, df in written.items()
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -513,17 +535,16 @@ def _row_counts(spark: SparkSession, paths: dict[str, str], reader) -> DataFrame
     return out
 
 
-def _materialize_clean(spark, data_dir, root: str) -> dict[str, DataFrame]:
-    """Write the clean tables once (skipping committed ones) and return reads of
-    them, so every later output starts from them instead of the raw tables."""
+def _build(spark, df: Callable[[], DataFrame], path: str, source: str) -> DataFrame:
+    """Write an output unless it is already complete and built from the same source."""
+    return spark.read.parquet(built_from(spark, path, source) or build_from(df(), path, source))
+
+
+def _materialize_clean(spark, data_dir, root: str, source: str) -> dict[str, DataFrame]:
+    """Write the clean tables once and return reads of them, so every later output
+    starts from them instead of the raw tables."""
     built = _clean_tables(spark, data_dir)
-    out = {}
-    for name in CLEAN_OUTPUTS:
-        path = f"{root}/{name}"
-        if not is_committed(spark, path):
-            built[name].write.mode("overwrite").parquet(path)
-        out[name] = spark.read.parquet(path)
-    return out
+    return {name: _build(spark, lambda: built[name], f"{root}/{name}", source) for name in CLEAN_OUTPUTS}
 
 
 def export_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
@@ -531,9 +552,9 @@ def export_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD,
     as an empty field, quotes doubled, sorted reports in order) and list them. The
     clean tables are staged once as Parquet and the reports built from them."""
     root = _run_dir(spark, "export_reports", out_dir)
-    tables = _materialize_clean(spark, data_dir, f"{root}/_staged")
+    tables = _materialize_clean(spark, data_dir, new_run_dir(spark, "export-staging"), "")
     derived = _derived_outputs(tables, focal, period)
-    paths = {}
+    written = {}
     for name in EXPORTED:
         if name in tables:
             df = tables[name]
@@ -541,33 +562,29 @@ def export_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD,
             build, order = derived[name]
             df = build()
             if order is not None:
-                df = df.orderBy(*order_columns(order))
-        paths[name] = f"{root}/{name}"
-        csv_sink(df, paths[name], mode="overwrite")
-
-    def reader(path: str) -> DataFrame:
-        return spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
-
-    return _row_counts(spark, paths, reader)
+                df = _sorted(df, order)
+        path = free_path(spark, f"{root}/{name}")
+        csv_sink(df, path)
+        written[name] = csv_read_back(spark, path, df.schema)
+    return _row_counts(written)
 
 
 def run_all_reports(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD, out_dir=None):
     """Build every clean table, report and chart table as Parquet under ``out_dir``.
 
     The clean tables are written first and every report and chart table is built
-    from them. Each output is committed on its own (``_SUCCESS`` marker); a rerun
-    after a stop skips committed outputs and rebuilds only the missing ones.
-    Returns ``output, row_count`` read back from the written outputs.
+    from them, sorted where it has an order. Each output is committed on its own, with a
+    note of the input files and parameters it was built from. A rerun after a stop
+    rebuilds only what is missing; with other data or parameters it rebuilds what they
+    change. Returns ``output, row_count`` read back from the written outputs.
     """
     root = _run_dir(spark, "run_all_reports", out_dir)
-    tables = _materialize_clean(spark, data_dir, root)
-    paths = {name: f"{root}/{name}" for name in CLEAN_OUTPUTS}
-    for name, (build, _order) in _derived_outputs(tables, focal, period).items():
-        path = f"{root}/{name}"
-        if not is_committed(spark, path):
-            build().write.mode("overwrite").parquet(path)
-        paths[name] = path
-    return _row_counts(spark, paths, spark.read.parquet)
+    source = input_state(spark, [table_path(data_dir, name) for name in RAW_TABLES])
+    written = _materialize_clean(spark, data_dir, root, source)
+    for name, (build, order) in _derived_outputs(dict(written), focal, period).items():
+        ordered = build if order is None else lambda build=build, order=order: _sorted(build(), order)
+        written[name] = _build(spark, ordered, f"{root}/{name}", f"{focal} {period}\n{source}")
+    return _row_counts(written)
 
 
 # ---------------------------------------------------------------------------
@@ -584,7 +601,7 @@ def corridor_totals_upsert(spark, data_dir, out_dir=None, deliveries: Sequence[D
     table = VersionedTable(spark, f"{_run_dir(spark, 'corridor_totals_upsert', out_dir)}/corridor_totals")
     for delivery in deliveries or [_stock(spark, data_dir)]:
         fresh = flows.corridor_totals(delivery).select("origin_code", "dest_code", "p2000")
-        prev = table.read()
+        prev = table.latest()
         if prev is None:
             merged = fresh
         else:
@@ -593,7 +610,7 @@ def corridor_totals_upsert(spark, data_dir, out_dir=None, deliveries: Sequence[D
             same = prev["origin_code"].eqNullSafe(replaced["_o"]) & prev["dest_code"].eqNullSafe(replaced["_d"])
             merged = prev.join(replaced, same, "left_anti").unionByName(fresh)
         table.write(merged, (table.latest_version() or 0) + 1)
-    return table.read()
+    return table.latest()
 
 
 def site_register_stream_upsert(spark, data_dir, out_dir=None):

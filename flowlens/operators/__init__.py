@@ -1,7 +1,6 @@
-"""DataFrame-level operators: relational primitives, cleaning, distributions,
-versions, profiling, graph search and order-aware helpers."""
+"""DataFrame-level operators: filters, distributions, versions, profiling, graph search
+and order-aware helpers."""
 
-from flowlens.operators.cleaning import cast_columns, drop_sentinel_rows, drop_zero_rows, explode_list
 from flowlens.operators.distributions import (
     box_outliers,
     box_stats,
@@ -10,61 +9,27 @@ from flowlens.operators.distributions import (
     rank_groups_by_median,
 )
 from flowlens.operators.graph import hops_from
-from flowlens.operators.ordering import order_chunks, replicate_rows, running_max_before, with_arrival_position
+from flowlens.operators.ordering import replicate_rows, running_max_before, value_chunk, with_arrival_position
 from flowlens.operators.profile import table_profile
-from flowlens.operators.relational import (
-    anti_join,
-    chained_join,
-    distinct_rows,
-    drop_null_rows,
-    filter_equals,
-    filter_not_equals,
-    group_avg,
-    group_count,
-    group_count_distinct,
-    group_sum,
-    inner_join,
-    join_group_count,
-    order_columns,
-    project_rename,
-    semi_join,
-    sort_rows,
-)
+from flowlens.operators.relational import filter_equals, filter_not_equals, order_columns
 from flowlens.operators.versions import as_of, latest_per_key, version_history
 
 __all__ = [
-    "anti_join",
     "as_of",
     "box_outliers",
     "box_stats",
-    "cast_columns",
-    "chained_join",
-    "distinct_rows",
-    "drop_null_rows",
-    "drop_sentinel_rows",
-    "drop_zero_rows",
     "exact_quantiles",
-    "explode_list",
     "filter_equals",
     "filter_not_equals",
-    "group_avg",
-    "group_count",
-    "group_count_distinct",
     "group_median",
-    "group_sum",
     "hops_from",
-    "inner_join",
-    "join_group_count",
     "latest_per_key",
-    "order_chunks",
     "order_columns",
-    "project_rename",
     "rank_groups_by_median",
     "replicate_rows",
     "running_max_before",
-    "semi_join",
-    "sort_rows",
     "table_profile",
+    "value_chunk",
     "version_history",
     "with_arrival_position",
 ]

@@ -3,9 +3,8 @@ group's values in memory.
 
 Values are first reduced to ``(group, value, copies)`` with a partial (map-side)
 aggregate, so a hot group shrinks to its distinct values before any shuffle. The
-ranks come from a running sum over those distinct values; a group with very many
-distinct values is cut into value-ordered chunks that rank in parallel and add the
-sizes of earlier chunks. The values at the ranks a quantile needs are then picked
+ranks come from a running sum over those distinct values; every group is cut into
+value-ordered chunks that rank in parallel and add the sizes of earlier chunks. The values at the ranks a quantile needs are then picked
 by an aggregate, never by a window over a whole group. Quantiles are linearly
 interpolated at position ``p * (n - 1)`` (Hyndman and Fan definition 7).
 """
@@ -17,40 +16,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.ordering import order_chunks
+from flowlens.operators.ordering import value_chunk
 from flowlens.settings import WHISKER_IQR
 
-# Distinct values of one group that a single window task may order; larger groups
-# are cut into value-ordered chunks.
-CHUNK_ROWS = 1_000_000
-
-
 def _qname(p: float) -> str:
     return f"q_{p:g}".replace(".", "_")
 
 
-def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> tuple[DataFrame, bool]:
+def _ranked(df: DataFrame, keys: Sequence[str], col: str) -> DataFrame:
     """``keys, _v, _c, _start, _end, _n``: each distinct value of a group with its
-    number of copies, the 0-based rank range it covers and the group size; and
-    whether any group was split.
-
-    Ranks are running sums in value order. A group with more than ``chunk_rows``
-    distinct values is cut into value-ordered chunks; each chunk runs its own
-    window and adds the copies of all earlier chunks, taken from a table of one row
-    per chunk, so no task orders a whole hot group. When no group is that large,
-    each group is ranked by one window.
+    number of copies, the 0-based rank range it covers and the group size.
+
+    Ranks are running sums in value order. Every group is cut into value-ordered chunks;
+    each chunk runs its own window and adds the copies of all earlier chunks, taken from
+    a table of one row per chunk, so no task orders a whole group.
     """
     clean = df.where(F.col(col).isNotNull())
     for k in keys:
         clean = clean.where(F.col(k).isNotNull())
     counted = clean.groupBy(*keys, F.col(col).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_c"))
-    chunked, split = order_chunks(counted, keys, "_v", chunk_rows, bound=clean.select(*keys))
-    if not split:
-        group = Window.partitionBy(*keys)
-        upto = group.orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counted.withColumn("_end", F.sum("_c").over(upto)).withColumn("_n", F.sum("_c").over(group))
-        return ranked.withColumn("_start", F.col("_end") - F.col("_c")), False
-    part = [*keys, "_chunk"]
+    chunked, part = counted.withColumn("_chunk", value_chunk("_v")), [*keys, "_chunk"]
     totals = chunked.groupBy(*part).agg(F.sum("_c").alias("_chunk_n"))
     earlier = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -61,24 +46,7 @@ def _ranked(df: DataFrame, keys: Sequence[str], col: str, chunk_rows: int) -> tu
     upto = Window.partitionBy(*part).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = chunked.withColumn("_local_end", F.sum("_c").over(upto))
     ranked = local.join(offsets, part, "inner").withColumn("_end", F.col("_local_end") + F.col("_offset"))
-    return ranked.withColumn("_start", F.col("_end") - F.col("_c")).drop("_chunk", "_local_end", "_offset"), True
-
-
-def _with_quantiles(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Attach each group's interpolated quantiles to every one of its rows, by a
-    window over the group. Used only when no group was split, so every group fits
-    one task; the window has the ranking's partitioning, so no data moves again."""
-    group = Window.partitionBy(*keys)
-    out = ranked
-    for p, name in zip(probs, names):
-        pos = F.lit(p) * (F.col("_n") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        at_lo = (F.col("_start") <= lo) & (lo < F.col("_end"))
-        at_hi = (F.col("_start") <= hi) & (hi < F.col("_end"))
-        lo_v = F.max(F.when(at_lo, F.col("_v"))).over(group)
-        hi_v = F.max(F.when(at_hi, F.col("_v"))).over(group)
-        out = out.withColumn(name, lo_v + (pos - lo) * (hi_v - lo_v))
-    return out
+    return ranked.withColumn("_start", F.col("_end") - F.col("_c")).drop("_chunk", "_local_end", "_offset")
 
 
 def _quantiles(ranked: DataFrame, keys: Sequence[str], probs: Sequence[float], names: Sequence[str]) -> DataFrame:
@@ -107,7 +75,6 @@ def exact_quantiles(
     col: str,
     probs: Sequence[float],
     names: Sequence[str] | None = None,
-    chunk_rows: int = CHUNK_ROWS,
 ) -> DataFrame:
     """One row per group: ``keys, n`` and one interpolated quantile per probability.
 
@@ -115,19 +82,13 @@ def exact_quantiles(
     """
     names = list(names or [_qname(p) for p in probs])
     keys = list(keys)
-    ranked, split = _ranked(df, keys, col, chunk_rows)
-    if split:
-        q = _quantiles(ranked, keys, probs, names)
-    else:
-        q = _with_quantiles(ranked, keys, probs, names).groupBy(*keys).agg(
-            F.first("_n").alias("_n"), *[F.first(name).alias(name) for name in names]
-        )
+    q = _quantiles(_ranked(df, keys, col), keys, probs, names)
     return q.select(*keys, F.col("_n").cast("long").alias("n"), *names)
 
 
-def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str = "median", chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def group_median(df: DataFrame, keys: Sequence[str], col: str, alias: str = "median") -> DataFrame:
     """Exact interpolated median per group; NULL keys and values are dropped."""
-    return exact_quantiles(df, keys, col, [0.5], [alias], chunk_rows).drop("n")
+    return exact_quantiles(df, keys, col, [0.5], [alias]).drop("n")
 
 
 _ALL = "_all_rows"
@@ -150,42 +111,32 @@ _QUARTILES = ([0.25, 0.5, 0.75], ["q1", "median", "q3"])
 
 
 def box_stats(
-    df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR, chunk_rows: int = CHUNK_ROWS
+    df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR
 ) -> DataFrame:
     """Tukey box-plot statistics per group (or overall when ``keys`` is empty):
     ``n, q1, median, q3, whisker_low, whisker_high, outlier_count``.
 
     Each whisker is the most extreme value on or inside its fence, held at the box
     edge when no such value lies outside the box. Everything is computed from the
-    distinct values of each group with their copy counts. Without split groups the
-    quartiles are windows over each group and the whole result one aggregate; with
-    split groups the quartiles come from one aggregate and the whiskers from a
-    second after the per-group fences are joined back (adaptive execution
-    broadcasts them or splits a skewed group).
+    distinct values of each group with their copy counts: the quartiles come from one
+    aggregate, the whiskers from a second after the per-group fences are joined back
+    (adaptive execution broadcasts them or splits a skewed group).
     """
     df, keys, shown = _grouping(df, keys)
-    ranked, split = _ranked(df, keys, col, chunk_rows)
+    ranked = _ranked(df, keys, col)
     v, lo, hi = F.col("_v"), F.col("_lo"), F.col("_hi")
-    edges = [
-        F.min(F.when(v >= lo, v)).alias("_wl"),
-        F.max(F.when(v <= hi, v)).alias("_wh"),
-        F.sum(F.when((v < lo) | (v > hi), F.col("_c")).otherwise(0)).alias("_out"),
-    ]
-    if split:
-        fences = _fenced(_quantiles(ranked, keys, *_QUARTILES), whis)
-        per_group = (
-            ranked.select(*keys, "_v", "_c")
-            .join(fences.select(*keys, "_lo", "_hi"), list(keys), "inner")
-            .groupBy(*keys)
-            .agg(*edges)
-        )
-        stats = fences.join(per_group, list(keys), "inner")
-    else:
-        f = _fenced(_with_quantiles(ranked, keys, *_QUARTILES), whis)
-        stats = f.groupBy(*keys).agg(
-            F.first("_n").alias("_n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
-            F.first("q3").alias("q3"), *edges,
+    fences = _fenced(_quantiles(ranked, keys, *_QUARTILES), whis)
+    edges = (
+        ranked.select(*keys, "_v", "_c")
+        .join(fences.select(*keys, "_lo", "_hi"), list(keys), "inner")
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(v >= lo, v)).alias("_wl"),
+            F.max(F.when(v <= hi, v)).alias("_wh"),
+            F.sum(F.when((v < lo) | (v > hi), F.col("_c")).otherwise(0)).alias("_out"),
         )
+    )
+    stats = fences.join(edges, list(keys), "inner")
     return stats.select(
         *shown,
         F.col("_n").cast("long").alias("n"),
@@ -199,7 +150,7 @@ def box_stats(
 
 
 def box_outliers(
-    df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR, chunk_rows: int = CHUNK_ROWS
+    df: DataFrame, keys: Sequence[str], col: str, whis: float = WHISKER_IQR
 ) -> DataFrame:
     """The input rows strictly outside their group's fences (NULL keys dropped).
 
@@ -208,13 +159,7 @@ def box_outliers(
     """
     columns = df.columns
     df, keys, _ = _grouping(df, keys)
-    ranked, split = _ranked(df, keys, col, chunk_rows)
-    if split:
-        fences = _fenced(_quantiles(ranked, keys, *_QUARTILES), whis).select(*keys, "_lo", "_hi")
-    else:
-        fences = _fenced(_with_quantiles(ranked, keys, *_QUARTILES), whis).groupBy(*keys).agg(
-            F.first("_lo").alias("_lo"), F.first("_hi").alias("_hi")
-        )
+    fences = _fenced(_quantiles(_ranked(df, keys, col), keys, *_QUARTILES), whis).select(*keys, "_lo", "_hi")
     rows = df.where(F.col(col).isNotNull())
     for k in keys:
         rows = rows.where(F.col(k).isNotNull())
@@ -223,9 +168,9 @@ def box_outliers(
     return joined.where((value < F.col("_lo")) | (value > F.col("_hi"))).select(*columns)
 
 
-def rank_groups_by_median(df: DataFrame, key: str, col: str, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def rank_groups_by_median(df: DataFrame, key: str, col: str) -> DataFrame:
     """Groups ordered by ascending median: ``key, median, group_rank`` (from 1),
     ties broken by the key. The window runs on one row per group."""
-    med = group_median(df, [key], col, chunk_rows=chunk_rows)
+    med = group_median(df, [key], col)
     order = Window.orderBy(F.col("median").asc(), F.col(key).asc())
     return med.withColumn("group_rank", F.row_number().over(order).cast("long"))

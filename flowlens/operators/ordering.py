@@ -1,26 +1,22 @@
 """Order-aware helpers that scale: arrival position of file rows, running maxima
-over arrival order, value-ordered chunks of oversized keys, and replication of
-counted rows."""
+over arrival order, value-ordered chunks, and replication of counted rows."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.session import use_checkpoint_dir
-
 
 def with_arrival_position(df: DataFrame, file_col: str = "_file", row_col: str = "_row") -> DataFrame:
     """Attach each row's file and row index within that file (arrival order).
 
-    Works on a DataFrame read straight from Parquet files; the order of files is
-    their path order, the order within a file its row index.
+    Works on a DataFrame read straight from Parquet files; part files are ordered by
+    their number, then by path, the rows within a file by their index.
     """
+    part = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).try_cast("bigint")
     return df.select(
         "*",
-        F.col("_metadata.file_path").alias(file_col),
+        F.struct(part.alias("part"), F.col("_metadata.file_path").alias("path")).alias(file_col),
         F.col("_metadata.row_index").alias(row_col),
     )
 
@@ -58,80 +54,27 @@ def running_max_before(
     )
 
 
-def order_chunks(
-    df: DataFrame,
-    keys: Sequence[str],
-    order_col: str,
-    chunk_rows: int = 1_000_000,
-    max_chunks: int = 1024,
-    broadcast_bytes: int = 64 << 20,
-    bound: DataFrame | None = None,
-) -> tuple[DataFrame, bool]:
-    """Attach ``_chunk``: a number that never decreases with ``order_col`` within a
-    key, so that no (key, chunk) holds far more than ``chunk_rows`` rows. Also
-    returns whether any key was split, so callers can keep a simpler plan when no
-    key is that large.
+# Chunks per doubling of a value: each spans about a fortieth of a percent.
+_CHUNKS_PER_E = 4096
 
-    Keys with at most ``chunk_rows`` rows keep chunk 0. Larger keys get up to
-    ``max_chunks`` boundaries from an approximate percentile of ``order_col``
-    (a partial aggregate, so the hot key is never gathered for it); a row's chunk
-    is the number of boundaries below its value, so rows with equal values share a
-    chunk. The hot keys and their boundaries are checkpointed, so every use of the
-    result sees the same chunks. There are at most ``rows / chunk_rows`` hot keys;
-    their tables are broadcast only below ``broadcast_bytes`` and joined by key
-    otherwise. Without hot keys no join and no percentile is computed at all.
 
-    ``bound`` is an optional DataFrame with the same key columns and at least as
-    many rows per key as ``df`` (for example the rows ``df`` was de-duplicated or
-    counted from). It is checked first: counting its rows per key is a partial
-    aggregate that shuffles one row per key and task, not the rows themselves.
-    """
-    keys = list(keys)
-
-    def bounded(side: DataFrame, rows: int, row_bytes: int) -> DataFrame:
-        return F.broadcast(side) if rows * row_bytes <= broadcast_bytes else side
-
-    def oversized(frame: DataFrame) -> DataFrame:
-        return frame.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > chunk_rows)
-
-    if bound is not None and oversized(bound).isEmpty():
-        return df.withColumn("_chunk", F.lit(0)), False
-    sizes = oversized(df)
-    if sizes.isEmpty():
-        return df.withColumn("_chunk", F.lit(0)), False
-    use_checkpoint_dir(df.sparkSession)
-    sizes = sizes.checkpoint()
-    hot = sizes.count()
-    probs = [i / max_chunks for i in range(1, max_chunks)]
-    accuracy = max(10_000, 4 * max_chunks)
-    sketches = df.join(bounded(sizes, hot, 64), keys, "inner").groupBy(*keys).agg(
-        F.first("_rows").alias("_rows"), F.percentile_approx(order_col, probs, accuracy).alias("_all")
-    )
-    step = F.greatest(F.lit(1), F.ceil(F.lit(max_chunks * chunk_rows) / F.col("_rows")))
-    bounds = sketches.select(*keys, F.filter("_all", lambda b, i: (i + 1) % step == 0).alias("_bounds")).checkpoint()
-    joined = df.join(bounded(bounds, hot, 16 * max_chunks), keys, "left")
-    below = F.size(F.filter("_bounds", lambda b: b < F.col(order_col)))
-    chunk = F.when(F.col("_bounds").isNotNull(), below).otherwise(F.lit(0))
-    return joined.withColumn("_chunk", chunk).drop("_bounds"), True
+def value_chunk(value: Column | str) -> Column:
+    """A number that never decreases with a numeric value, to cut a group's values into
+    ordered chunks without looking at the data first."""
+    value = F.col(value) if isinstance(value, str) else value
+    return (F.signum(value) * F.floor(F.log1p(F.abs(value)) * _CHUNKS_PER_E)).cast("long")
 
 
 def replicate_rows(df: DataFrame, count_col: str, chunk_rows: int = 100_000) -> DataFrame:
     """One output row per unit of ``count_col`` (the count column is dropped).
 
-    Rows with a count up to ``chunk_rows`` expand where they are, without a shuffle.
-    Larger counts are cut into chunk descriptors that are hashed over all columns and
-    the chunk number, so one row with a huge count is generated by many tasks.
+    A count is cut into chunks of at most ``chunk_rows`` copies. The chunks are dealt over
+    tasks before they expand, so one row with a huge count is generated by many tasks.
     """
     cols = [c for c in df.columns if c != count_col]
-    n = F.col(count_col).cast("long")
-    one = F.lit(1).cast("long")
-    small = df.where((n > 0) & (n <= chunk_rows)).select(*cols, F.explode(F.sequence(one, n)).alias("_copy"))
-    chunks = df.where(n > chunk_rows).select(
-        *cols,
-        n.alias("_n"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.floor((n - 1) / chunk_rows).cast("long"))).alias("_chunk"),
+    left = F.col(count_col).cast("long") - F.col("_chunk") * chunk_rows
+    chunks = df.where(F.col(count_col) > 0).withColumn(
+        "_chunk", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col(count_col) - 1) / chunk_rows).cast("long")))
     )
-    sized = chunks.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), F.col("_n") - F.col("_chunk") * chunk_rows))
-    spread = sized.repartition(*[F.col(c) for c in cols], F.col("_chunk"))
-    big = spread.select(*cols, F.explode(F.sequence(one, F.col("_size"))).alias("_copy"))
-    return small.unionByName(big).drop("_copy")
+    dealt = chunks.withColumn("_size", F.least(F.lit(chunk_rows).cast("long"), left)).repartition(*cols, "_chunk")
+    return dealt.select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))).drop("col")

@@ -1,33 +1,13 @@
-"""Relational building blocks: projection, filters, joins, grouping and sorting.
-
-Each is a small ``DataFrame -> DataFrame`` function so jobs compose with
-``DataFrame.transform``. They add nothing Catalyst would not plan by itself; they
-fix the NULL semantics the study depends on (which side keeps NULL rows, which
-count skips them, where NULLs sort).
-"""
+"""Filters and sort orders with fixed rules for NULLs."""
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project_rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Select, order and rename columns: ``{old_name: new_name}``."""
-    return df.select(*[F.col(old).alias(new) for old, new in mapping.items()])
-
-
-def drop_null_rows(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Keep rows where every listed column is non-NULL."""
-    if not cols:
-        return df
-    cond = functools.reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-    return df.where(cond)
-
-
 def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
     """Exact, case-sensitive match; NULL rows never match."""
     return df.where(F.col(col) == F.lit(value))
@@ -38,63 +18,6 @@ def filter_not_equals(df: DataFrame, col: str, value) -> DataFrame:
     return df.where(~F.col(col).eqNullSafe(F.lit(value)))
 
 
-def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Inner equi-join; NULL keys never match and repeated keys multiply."""
-    return left.join(right, on, "inner")
-
-
-def chained_join(df: DataFrame, steps: Iterable[tuple[DataFrame, str | Sequence[str]]]) -> DataFrame:
-    """Successive inner joins: ``steps`` is a list of ``(table, key)``."""
-    for table, key in steps:
-        df = df.join(table, key, "inner")
-    return df
-
-
-def semi_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left rows whose key exists on the right, never multiplied by repeats there."""
-    return left.join(right, on, "left_semi")
-
-
-def anti_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
-    """Left rows whose key does not exist on the right."""
-    return left.join(right, on, "left_anti")
-
-
-def join_group_count(left: DataFrame, right: DataFrame, on: str, alias: str) -> DataFrame:
-    """Attach the number of right rows per key; unmatched left rows drop.
-
-    The right side is reduced to one row per key before the join, so the join never
-    multiplies the left side.
-    """
-    counts = right.groupBy(on).agg(F.count(on).alias(alias))
-    return left.join(counts, on, "inner")
-
-
-def distinct_rows(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Distinct projection (NULL equals NULL)."""
-    return (df.select(*cols) if cols else df).distinct()
-
-
-def group_count(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Number of non-NULL values of ``col`` per group."""
-    return df.groupBy(*keys).agg(F.count(col).alias(alias))
-
-
-def group_sum(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Sum per group."""
-    return df.groupBy(*keys).agg(F.sum(col).alias(alias))
-
-
-def group_avg(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Unweighted mean per group."""
-    return df.groupBy(*keys).agg(F.avg(col).alias(alias))
-
-
-def group_count_distinct(df: DataFrame, keys: Sequence[str], col: str, alias: str) -> DataFrame:
-    """Exact number of distinct non-NULL values per group (0 for an all-NULL group)."""
-    return df.groupBy(*keys).agg(F.count_distinct(col).alias(alias))
-
-
 def order_columns(by: Sequence[tuple[str, str] | str]) -> list[Column]:
     """Sort expressions with NULLs last, from ``(column, 'asc'|'desc')`` pairs."""
     out = []
@@ -103,8 +26,3 @@ def order_columns(by: Sequence[tuple[str, str] | str]) -> list[Column]:
         c = F.col(name)
         out.append(c.desc_nulls_last() if direction == "desc" else c.asc_nulls_last())
     return out
-
-
-def sort_rows(df: DataFrame, by: Sequence[tuple[str, str] | str]) -> DataFrame:
-    """Total order on the given columns, NULLs last in either direction."""
-    return df.orderBy(*order_columns(by))

@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from flowlens.operators.ordering import order_chunks
-
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col`` (event time, not
@@ -33,45 +31,42 @@ def as_of(df: DataFrame, key: str | Sequence[str], order_col: str, instant) -> D
     return latest_per_key(df.where(F.col(order_col) <= F.lit(instant)), key, order_col)
 
 
-def version_history(df: DataFrame, key: str, order_col: str, tracked: str, chunk_rows: int = 1_000_000) -> DataFrame:
+def version_history(df: DataFrame, key: str, order_col: str, tracked: str) -> DataFrame:
     """Per key: distinct versions, first and last time, and how many consecutive
     versions (in ``order_col`` order, then the other columns) changed ``tracked``
     (NULL-safe comparison).
 
-    A key with more than ``chunk_rows`` versions is cut into time-ordered chunks.
-    Changes inside a chunk come from a window over that chunk alone; a change across
-    a chunk boundary compares the first version of a chunk with the last version of
-    the chunk before, both taken by aggregates of one row per chunk.
+    Versions are cut into chunks of a day. Changes inside a chunk come from a window over
+    that chunk alone; a change across a boundary compares the first version of a chunk
+    with the last version of the chunk before, both taken by aggregates of one row per
+    chunk, so no task orders all versions of a key.
     """
-    distinct = df.distinct()
     rest = [c for c in df.columns if c not in (key, order_col)]
-    chunked, split = order_chunks(distinct, [key], order_col, chunk_rows, bound=df.select(key))
+    chunked = df.distinct().withColumn("_chunk", F.to_date(order_col))
     w = Window.partitionBy(key, "_chunk").orderBy(F.col(order_col), *[F.col(c) for c in rest])
-    prev = F.lag(F.col(tracked)).over(w)
-    is_first = F.row_number().over(w) == 1
-    flagged = chunked.withColumn("_changed", F.when(~is_first & ~prev.eqNullSafe(F.col(tracked)), 1).otherwise(0))
-    if not split:
-        return flagged.groupBy(key).agg(
-            F.count(F.lit(1)).alias("versions"),
-            F.min(order_col).alias("first_at"),
-            F.max(order_col).alias("last_at"),
-            F.sum("_changed").cast("long").alias("name_changes"),
-        )
+    changed = (F.row_number().over(w) > 1) & ~F.lag(F.col(tracked)).over(w).eqNullSafe(F.col(tracked))
     version = F.struct(F.col(order_col), *[F.col(c) for c in rest])
-    per_chunk = flagged.groupBy(key, "_chunk").agg(
-        F.count(F.lit(1)).alias("_versions"),
-        F.min(order_col).alias("_first_at"),
-        F.max(order_col).alias("_last_at"),
-        F.sum("_changed").alias("_inside"),
-        F.min(version)[tracked].alias("_head"),
-        F.max(version)[tracked].alias("_tail"),
+    per_chunk = (
+        chunked.withColumn("_changed", changed.cast("int"))
+        .groupBy(key, "_chunk")
+        .agg(
+            F.count(F.lit(1)).alias("_versions"),
+            F.min(order_col).alias("_first_at"),
+            F.max(order_col).alias("_last_at"),
+            F.sum("_changed").alias("_inside"),
+            F.min(version)[tracked].alias("_head"),
+            F.max(version)[tracked].alias("_tail"),
+        )
     )
-    before = F.lag("_tail").over(Window.partitionBy(key).orderBy("_chunk"))
-    crossing = F.row_number().over(Window.partitionBy(key).orderBy("_chunk")) > 1
-    per_chunk = per_chunk.withColumn("_across", F.when(crossing & ~before.eqNullSafe(F.col("_head")), 1).otherwise(0))
-    return per_chunk.groupBy(key).agg(
-        F.sum("_versions").alias("versions"),
-        F.min("_first_at").alias("first_at"),
-        F.max("_last_at").alias("last_at"),
-        (F.sum("_inside") + F.sum("_across")).cast("long").alias("name_changes"),
+    chunks = Window.partitionBy(key).orderBy("_chunk")
+    across = (F.row_number().over(chunks) > 1) & ~F.lag("_tail").over(chunks).eqNullSafe(F.col("_head"))
+    return (
+        per_chunk.withColumn("_across", across.cast("int"))
+        .groupBy(key)
+        .agg(
+            F.sum("_versions").alias("versions"),
+            F.min("_first_at").alias("first_at"),
+            F.max("_last_at").alias("last_at"),
+            (F.sum("_inside") + F.sum("_across")).cast("long").alias("name_changes"),
+        )
     )

@@ -106,7 +106,7 @@ def region_country_flow(
     per raw region and partner. The mean over pairs is mean(out) - mean(in), so it
     is computed from per-partner sums without pairing rows."""
     m = pair_moments(flows, focal, row_total(periods))
-    avg = (F.col("m") * F.col("sum_out") - F.col("n") * F.col("sum_in")).cast("double") / F.col("pairs").cast("double")
+    avg = (-F.col("pair_sum")).cast("double") / F.col("pairs").cast("double")
     rc = countries.select("region", "country_code").distinct()
     return m.join(rc, "country_code", "inner").select("region", "country_code", avg.alias("avg_net_flow"))
 

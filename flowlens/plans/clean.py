@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flowlens.functions.numbers import is_whole_number, parse_whole_strict, try_parse_whole
+from flowlens.functions.numbers import is_missing, is_whole_number, parse_whole_strict, try_parse_whole
 from flowlens.functions.text import classify_by_substring, split_delimited, strip_text
 from flowlens.operators.ordering import replicate_rows
 from flowlens.settings import LINK_SEPARATOR, MISSING_MARK, NETWORK_RULES, PERIODS
@@ -117,13 +117,25 @@ def flow_rows(
     keep: Sequence[str] = ("origin_code", "dest_code"),
 ) -> DataFrame:
     """Rows whose periods are all present (not NULL, not the mark), counts cast to
-    64-bit integers. Any other text in a period fails the job."""
-    present = _all([F.col(p).isNotNull() & (F.col(p) != mark) for p in periods])
-    return flows_raw.where(present).select(
+    64-bit integers. Any other text in a period fails the job, whatever the row's other
+    periods hold."""
+    return checked_periods(flows_raw, periods, mark).select(
         *keep, *[parse_whole_strict(p, p, mark).alias(p) for p in periods]
     )
 
 
+def checked_periods(flows_raw: DataFrame, periods: Sequence[str] = PERIODS, mark: str = MISSING_MARK) -> DataFrame:
+    """Rows with all periods present; the job fails if any row has an unreadable one.
+
+    All periods are checked in one condition, so no earlier filter can skip the check.
+    """
+    readable = _all([is_missing(p, mark) | is_whole_number(p) for p in periods])
+    shown = F.concat_ws(", ", *[F.coalesce(F.col(p), F.lit("NULL")) for p in periods])
+    failure = F.raise_error(F.concat(F.lit("not whole numbers in "), F.lit(", ".join(periods)), F.lit(": "), shown))
+    present = ~_any([is_missing(p, mark) for p in periods])
+    return flows_raw.where(F.when(readable, present).otherwise(failure.cast("boolean")))
+
+
 def clean_flows(
     flows_raw: DataFrame,
     periods: Sequence[str] = PERIODS,
@@ -218,16 +230,14 @@ def sections_quarantine(sections_raw: DataFrame, sites_raw: DataFrame) -> DataFr
     known = sites_raw.where(F.col("site_id").isNotNull()).select("site_id").distinct().withColumn(
         "_known", F.lit(True)
     )
-    g = groups.join(known, "site_id", "left")
-    rejected = F.when(F.col("site_id").isNull(), "missing_site_id").when(
-        F.col("_known").isNull(), "unknown_site"
-    )
-    g = g.withColumn("_reject", rejected)
-    null_reason = F.lit(None).cast("string")
-    accepted = g.where(F.col("_reject").isNull()).select(*cols, null_reason.alias("reason"), F.lit(1).alias("_k"))
-    copies = g.where(F.col("_reject").isNull() & (F.col("_k") > 1)).select(
-        *cols, F.lit("duplicate").alias("reason"), (F.col("_k") - 1).alias("_k")
+    # Each group of identical rows gives its reasons with how many rows have each.
+    rejected = F.when(F.col("site_id").isNull(), "missing_site_id").when(F.col("_known").isNull(), "unknown_site")
+    none = F.lit(None).cast("string")
+    counted = F.when(rejected.isNotNull(), F.array(F.struct(rejected.alias("reason"), F.col("_k").alias("_n")))).otherwise(
+        F.array(
+            F.struct(none.alias("reason"), F.lit(1).cast("long").alias("_n")),
+            F.struct(F.lit("duplicate").alias("reason"), (F.col("_k") - 1).alias("_n")),
+        )
     )
-    bad = g.where(F.col("_reject").isNotNull()).select(*cols, F.col("_reject").alias("reason"), "_k")
-    labelled = replicate_rows(accepted.unionByName(copies).unionByName(bad), "_k")
-    return labelled.select("site_id", "section_type", "recorded_at", "reason")
+    labelled = groups.join(known, "site_id", "left").select(*cols, F.inline(counted))
+    return replicate_rows(labelled, "_n").select("site_id", "section_type", "recorded_at", "reason")

@@ -189,19 +189,21 @@ def reciprocal_join(flows: DataFrame, focal: str, inbound: Column, outbound: Col
 
 def pair_moments(flows: DataFrame, focal: str, value: Column) -> DataFrame:
     """Per partner with rows in both directions: ``m, sum_in, n, sum_out`` and the
-    pair aggregates ``pairs = m*n`` and ``pair_sum = sum over pairs of (in - out)``."""
+    pair aggregates ``pairs = m*n`` and ``pair_sum = sum over pairs of (in - out)``, all
+    as 38-digit decimals: products of counts and sums pass 64 bits."""
     d = directional(flows, focal, {"_v": value})
     is_in, is_out = F.col("direction") == "in", F.col("direction") == "out"
+    wide = F.col("_v").cast("decimal(19,0)")
     agg = d.groupBy("country_code").agg(
         F.count(F.when(is_in, 1)).alias("m"),
-        F.sum(F.when(is_in, F.col("_v"))).alias("sum_in"),
+        F.sum(F.when(is_in, wide)).alias("sum_in"),
         F.count(F.when(is_out, 1)).alias("n"),
-        F.sum(F.when(is_out, F.col("_v"))).alias("sum_out"),
+        F.sum(F.when(is_out, wide)).alias("sum_out"),
     )
     both = agg.where((F.col("m") > 0) & (F.col("n") > 0) & F.col("country_code").isNotNull())
-    return both.withColumn("pairs", F.col("m") * F.col("n")).withColumn(
-        "pair_sum", F.col("n") * F.col("sum_in") - F.col("m") * F.col("sum_out")
-    )
+    m, n = F.col("m").cast("decimal(19,0)"), F.col("n").cast("decimal(19,0)")
+    pair_sum = (n * F.col("sum_in")).cast("decimal(38,0)") - (m * F.col("sum_out")).cast("decimal(38,0)")
+    return both.withColumn("pairs", (m * n).cast("decimal(38,0)")).withColumn("pair_sum", pair_sum.cast("decimal(38,0)"))
 
 
 # ---------------------------------------------------------------------------

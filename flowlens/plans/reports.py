@@ -81,17 +81,25 @@ def site_section_histogram(sites: DataFrame, per_site: DataFrame) -> DataFrame:
     return g.select("country_code", "site_count", "section_count")
 
 
+# Groups that a partner's inbound values are dealt over.
+_SALTS = 16
+
+
 def _net_flow_values(flows: DataFrame, focal: str, period: str) -> DataFrame:
     """``country_code, net_flow, pairs``: each distinct paired net-flow value with the
     number of (inbound, outbound) row pairs giving it. Rows are first reduced to
-    distinct values per partner and direction, so only distinct values pair up."""
+    distinct values per partner and direction, so only distinct values pair up. A
+    partner's inbound values are dealt over ``_SALTS`` groups, each joined with all its
+    outbound values, so one partner's pairs spread over tasks."""
     a = flows.where(F.col("dest_code") == focal).groupBy(F.col("origin_code").alias("country_code"), F.col(period).alias("_a")).agg(
         F.count(F.lit(1)).alias("_ca")
     )
     b = flows.where(F.col("origin_code") == focal).groupBy(F.col("dest_code").alias("country_code"), F.col(period).alias("_b")).agg(
         F.count(F.lit(1)).alias("_cb")
     )
-    j = a.join(b, "country_code", "inner")
+    a = a.withColumn("_salt", F.pmod(F.xxhash64("_a"), F.lit(_SALTS)).cast("int"))
+    b = b.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
+    j = a.join(b, ["country_code", "_salt"], "inner")
     return j.groupBy("country_code", (F.col("_a") - F.col("_b")).alias("net_flow")).agg(
         F.sum(F.col("_ca") * F.col("_cb")).alias("pairs")
     )
@@ -121,7 +129,7 @@ def report_country_summary(
     )
     out = g.select("country_name", F.col("site_count").cast("long"), "avg_sections", F.col("net_flow").cast("long"))
     return out.orderBy(
-        *order_columns([("site_count", "desc"), "country_name", "net_flow", "avg_sections"])
+        *order_columns([("site_count", "desc"), "country_name", "avg_sections", "net_flow"])
     )
 
 

@@ -145,11 +145,10 @@ def site_register_as_of(register: DataFrame, instant=DEFAULT_AS_OF) -> DataFrame
     return state.select("site_id", "site_name", "country_code", "region", "social_links", "recorded_at")
 
 
-def site_version_history(register: DataFrame, chunk_rows: int = 1_000_000) -> DataFrame:
+def site_version_history(register: DataFrame) -> DataFrame:
     """Per site: distinct versions, first and last time, and renames between
-    consecutive versions in time order. A site with more than ``chunk_rows``
-    versions is split over several tasks."""
-    return version_history(register, "site_id", "recorded_at", "site_name", chunk_rows).select(
+    consecutive versions in time order."""
+    return version_history(register, "site_id", "recorded_at", "site_name").select(
         "site_id", F.col("versions").cast("long"), "first_at", "last_at", "name_changes"
     )
 

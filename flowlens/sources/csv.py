@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from flowlens.settings import NULL_TOKENS
+from flowlens.sources.outputs import write_table
 
 _CORRUPT = "_corrupt_record"
 
 
 def _field_count(raw: Column, sep: str = ",") -> Column:
     """Number of fields in a raw CSV record: quoted spans removed, separators counted."""
-    unquoted = F.regexp_replace(raw, r'"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(raw, r'"[^"]*"', "")
     return F.size(F.split(unquoted, sep, -1))
 
 
@@ -74,8 +75,7 @@ def _read(
     cleaned = kept.select(
         *[_to_null(F.col(f.name), null_tokens).cast(f.dataType).alias(f.name) for f in schema.fields]
     )
-    cleaned.write.mode("overwrite").parquet(staging_dir)
-    return spark.read.parquet(staging_dir)
+    return write_table(cleaned, staging_dir)
 
 
 def csv_scan(
@@ -106,11 +106,25 @@ def csv_scan_skip_bad_lines(
     return _read(spark, path, schema, staging_dir, null_tokens, multiline, skip_bad=True)
 
 
-def csv_sink(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read what ``csv_sink`` wrote: an empty field is NULL, a quoted empty one is empty text."""
+    return (
+        spark.read.schema(schema)
+        .option("header", True)
+        .option("multiLine", True)
+        .option("quote", '"')
+        .option("escape", '"')
+        .option("nullValue", "\0")
+        .option("emptyValue", "")
+        .csv(path)
+    )
+
+
+def csv_sink(df: DataFrame, path: str) -> None:
     """Write a header-first CSV folder: values unchanged (no trimming), quotes doubled
     inside quoted fields, NULL as an empty field, no row index."""
     (
-        df.write.mode(mode)
+        df.write
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from flowlens.schemas import SCHEMAS
@@ -16,20 +14,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw table as Parquet with its declared schema (no inference)."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-@dataclass(frozen=True)
-class RawTables:
-    """The three raw inputs: site register, section listing and migration stock."""
-
-    site_register: DataFrame
-    site_sections: DataFrame
-    migration_stock: DataFrame
-
-
-def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
-    return RawTables(
-        site_register=read_table(spark, data_dir, "site_register"),
-        site_sections=read_table(spark, data_dir, "site_sections"),
-        migration_stock=read_table(spark, data_dir, "migration_stock"),
-    )

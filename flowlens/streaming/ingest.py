@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.clean import label_flow_rows
 from flowlens.settings import MISSING_MARK, PERIODS
-from flowlens.sources.outputs import VersionedTable
+from flowlens.sources.outputs import VersionedTable, committed_path, list_children, write_once
 from flowlens.streaming.sources import run_until_caught_up
 
 
@@ -29,14 +29,14 @@ def stream_section_counts(spark: SparkSession, sections_stream: DataFrame, table
     table = VersionedTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest_version(below=batch_id))
+        prev = table.latest(below=batch_id)
         merged = batch if prev is None else prev.join(batch.select("site_id"), "site_id", "left_anti").unionByName(batch)
         table.write(merged, batch_id)
 
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     )
-    result = table.read()
+    result = table.latest()
     if result is None:
         return spark.createDataFrame([], "site_id string, section_count bigint")
     return result
@@ -54,24 +54,29 @@ def stream_clean_flows(
     """Clean each arriving flow row; accepted rows and rejected rows (with the first
     failing rule, ``bad_number`` for unreadable text) go to two tables.
 
-    Each micro-batch writes both under its own ``batch=<id>`` folder in overwrite
-    mode, so a batch replayed after a stop replaces its own output instead of
-    adding it twice. The batch is labelled once and persisted for the two writes.
+    Each micro-batch writes both under its own ``batch=<id>`` folder, and only complete
+    folders are read, so a batch replayed after a stop is not added twice. The batch is labelled once and persisted for the two writes.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         labelled = label_flow_rows(batch, periods, mark, bad_numbers=True).persist()
         try:
-            labelled.where(F.col("reason").isNull()).select("origin_code", "dest_code", *periods).write.mode(
-                "overwrite"
-            ).parquet(f"{accepted_root}/batch={batch_id}")
-            labelled.where(F.col("reason").isNotNull()).select("origin_code", "dest_code", "sex", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine_root}/batch={batch_id}")
+            accepted = labelled.where(F.col("reason").isNull()).select("origin_code", "dest_code", *periods)
+            rejected = labelled.where(F.col("reason").isNotNull()).select("origin_code", "dest_code", "sex", "reason")
+            write_once(accepted, f"{accepted_root}/batch={batch_id}")
+            write_once(rejected, f"{quarantine_root}/batch={batch_id}")
         finally:
             labelled.unpersist()
 
     run_until_caught_up(flows_stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint))
-    accepted = spark.read.parquet(accepted_root).drop("batch")
-    rejected = spark.read.parquet(quarantine_root).drop("batch")
+    numbers = ", ".join(f"{p} bigint" for p in periods)
+    accepted = read_batches(spark, accepted_root, f"origin_code string, dest_code string, {numbers}")
+    rejected = read_batches(spark, quarantine_root, "origin_code string, dest_code string, sex string, reason string")
     return accepted, rejected
+
+
+def read_batches(spark: SparkSession, root: str, schema: str) -> DataFrame:
+    """Rows of all complete ``batch=<id>`` folders."""
+    batches = {name.split(".")[0] for name in list_children(spark, root) if name.startswith("batch=")}
+    paths = [path for name in sorted(batches) if (path := committed_path(spark, f"{root}/{name}"))]
+    return spark.read.schema(schema).parquet(*paths) if paths else spark.createDataFrame([], schema)

@@ -35,13 +35,13 @@ def stream_register_upsert(spark: SparkSession, register_stream: DataFrame, tabl
     table = VersionedTable(spark, table_root)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.read(table.latest_version(below=batch_id))
+        prev = table.latest(below=batch_id)
         table.write(upsert_latest(prev, batch.select(*CURRENT_COLUMNS)), batch_id)
 
     run_until_caught_up(
         register_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
     )
-    return table.read()
+    return table.latest()
 
 
 def link_pairs(register: DataFrame, sep: str = LINK_SEPARATOR, rules=NETWORK_RULES) -> DataFrame:
@@ -83,13 +83,13 @@ def stream_changes_per_day(spark: SparkSession, register_stream: DataFrame, tabl
         counts = batch.groupBy(utc_day("recorded_at").alias("day"), "site_id").agg(
             F.count(F.lit(1)).alias("records")
         )
-        prev = table.read(table.latest_version(below=batch_id))
+        prev = table.latest(below=batch_id)
         if prev is not None:
             counts = prev.unionByName(counts).groupBy("day", "site_id").agg(F.sum("records").alias("records"))
         table.write(counts.select("day", "site_id", F.col("records").cast("long").alias("records")), batch_id)
 
     run_until_caught_up(register_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
-    counts = table.read()
+    counts = table.latest()
     if counts is None:
         return spark.createDataFrame([], "day date, records bigint, sites bigint")
     return counts.groupBy("day").agg(

@@ -17,13 +17,17 @@ def stream_table(
 ) -> DataFrame:
     """Stream the Parquet files of one raw table arriving in ``folder``.
 
-    By default the files are those named ``<name>.parquet``; pass ``file_glob`` when
-    deliveries carry other names. The schema is declared, never inferred.
+    By default the table is ``<name>.parquet``, one file or a folder of part files; pass
+    ``file_glob`` to read the files of ``folder`` that carry other names. The schema is
+    declared, never inferred.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", file_glob or f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    if file_glob:
+        return reader.option("pathGlobFilter", file_glob).parquet(folder)
+    # As a pattern, the path may name a file as well as a folder.
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parque[t]")
 
 
 def run_until_caught_up(writer: DataStreamWriter) -> StreamingQuery:

@@ -12,7 +12,7 @@ from flowlens.functions.text import normalize_whitespace, strip_text
 from flowlens.operators.distributions import box_outliers, box_stats
 from flowlens.operators.relational import filter_not_equals
 from flowlens.plans import charts, clean, flows, reports
-from flowlens.sources.csv import csv_scan, csv_scan_skip_bad_lines, csv_sink
+from flowlens.sources.csv import csv_read_back, csv_scan, csv_scan_skip_bad_lines, csv_sink
 from tests.fixtures import FLOWS, FOCAL, SITES, flows_df, sections_df, sites_df
 
 
@@ -145,8 +145,7 @@ def test_replicate_rows_splits_large_counts(spark):
     assert got == Counter({"a": 3, "c": 25, "d": 1})
 
 
-@pytest.mark.parametrize("chunk_rows", [1, 7, 1_000_000])
-def test_split_groups_give_exact_quantiles(spark, chunk_rows):
+def test_chunked_groups_give_exact_quantiles(spark):
     import numpy as np
 
     from flowlens.operators.distributions import exact_quantiles
@@ -154,25 +153,64 @@ def test_split_groups_give_exact_quantiles(spark, chunk_rows):
     rng = np.random.default_rng(3)
     hot = [("hot", float(v)) for v in rng.integers(-50, 400, 3000)]
     cold = [("cold", float(v)) for v in rng.integers(0, 9, 40)]
-    rows = hot + cold + [("one", 5.0), (None, 1.0), ("hot", None), ("cold", 90.0)]
+    wide = [("wide", float(v)) for v in rng.normal(0, 1, 500) * 10.0 ** rng.integers(-9, 15, 500)]
+    rows = hot + cold + wide + [("one", 5.0), (None, 1.0), ("hot", None), ("cold", 90.0)]
     df = spark.createDataFrame(rows, "k string, v double")
-    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", [0.1, 0.25, 0.5, 0.9], chunk_rows=chunk_rows).collect()}
-    for k in ("hot", "cold", "one"):
+    got = {r.k: r for r in exact_quantiles(df, ["k"], "v", [0.1, 0.25, 0.5, 0.9]).collect()}
+    boxes = {r.k: r for r in box_stats(df, ["k"], "v").collect()}
+    outside = Counter(r.k for r in box_outliers(df, ["k"], "v").collect())
+    for k in ("hot", "cold", "wide", "one"):
         vals = np.array([v for g, v in rows if g == k and v is not None])
         assert got[k].n == len(vals)
         assert np.allclose([got[k][2], got[k][3], got[k][4], got[k][5]], np.percentile(vals, [10, 25, 50, 90]))
-    unsplit = bag(box_stats(df, ["k"], "v"))
-    assert bag(box_stats(df, ["k"], "v", chunk_rows=chunk_rows)) == unsplit
-    assert bag(box_outliers(df, ["k"], "v", chunk_rows=chunk_rows)) == bag(box_outliers(df, ["k"], "v"))
+        q1, q3 = np.percentile(vals, [25, 75])
+        far = ((vals < q1 - 1.5 * (q3 - q1)) | (vals > q3 + 1.5 * (q3 - q1))).sum()
+        assert boxes[k].outlier_count == far == outside[k]
 
 
-def test_split_version_history_matches_whole(spark, sf0001):
+def test_version_history_of_one_busy_site(spark, sf0001):
     from flowlens.plans import sites
     from flowlens.sources.tables import read_table
 
-    reg = read_table(spark, sf0001, "site_register")
-    hot = reg.withColumn("site_id", F.lit("one-site"))
-    for df in (reg, hot):
-        whole = bag(sites.site_version_history(df))
-        assert bag(sites.site_version_history(df, chunk_rows=2)) == whole
-        assert bag(sites.site_version_history(df, chunk_rows=50)) == whole
+    reg = read_table(spark, sf0001, "site_register").withColumn("site_id", F.lit("one-site"))
+    (got,) = sites.site_version_history(reg).collect()
+    rows = {tuple(r) for r in reg.select("recorded_at", *[c for c in reg.columns if c != "recorded_at"]).collect()}
+    in_order = sorted(rows, key=lambda r: tuple((v is not None, v) for v in r))
+    names = [r[reg.columns.index("site_name") + 1] for r in in_order]
+    assert got.versions == len(rows) and got.name_changes == sum(a != b for a, b in zip(names, names[1:]))
+
+
+def test_means_of_many_large_flows_are_exact(spark):
+    one_way = spark.range(3000).selectExpr("'AA1' AS origin_code", "'JS7' AS dest_code", "2000000000000 + id AS p2000")
+    back = spark.range(3000).selectExpr("'JS7' AS origin_code", "'AA1' AS dest_code", "2000000000000 AS p2000")
+    both = one_way.union(back).select("*", *[F.col("p2000").alias(p) for p in ("p1960", "p1970", "p1980", "p1990")])
+    countries = spark.createDataFrame([("Aaland", "AA1", "North")], "country_name string, country_code string, region string")
+    (row,) = reports.report_region_flow(countries, countries, both).collect()
+    assert (row.country_count, row.avg_net_flow) == (9_000_000, 1499.5)
+    assert charts.region_country_flow(countries, both).first().avg_net_flow == -5 * 1499.5
+
+
+@pytest.mark.parametrize("value", ["abc", "12.00", "5\n", "1e3", ""])
+def test_unreadable_periods_fail_whatever_else_the_row_holds(spark, value):
+    for other in ("0", "7", "..", None):
+        row = [("A", "B", other, value, "1", "1", "1")]
+        df = spark.createDataFrame(row, "origin_code string, dest_code string, p1960 string, p1970 string, p1980 string, p1990 string, p2000 string")
+        with pytest.raises(Exception, match="not whole numbers"):
+            clean.clean_flows(df).collect()
+
+
+def test_short_records_with_long_quoted_text_are_padded(spark, scratch):
+    import os
+
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a.csv", "w") as f:
+        f.write('a,b,c\n1,"' + "x, " * 70_000 + '"\n2,3,4,5\n')
+    schema = spark.createDataFrame([], "a string, b string, c string").schema
+    (row,) = csv_scan_skip_bad_lines(spark, f"{scratch}/in", f"{scratch}/staged", schema).collect()
+    assert row.a == "1" and len(row.b) == 210_000 and row.c is None
+
+
+def test_empty_text_survives_an_export(spark, scratch):
+    df = spark.createDataFrame([("", None), ("a", "")], "x string, y string")
+    csv_sink(df, f"{scratch}/out")
+    assert bag(csv_read_back(spark, f"{scratch}/out", df.schema)) == bag(df)

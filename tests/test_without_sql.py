@@ -72,19 +72,16 @@ def test_sections_quarantine_law(spark, sf001):
     assert counts.get("missing_site_id", 0) == raw.site_id.isna().sum()
 
 
-def test_sections_quarantine_tables_read_alone(spark, sf001, scratch):
+def test_sections_quarantine_writes_two_tables(spark, sf001, scratch):
     labelled = jobs.sections_quarantine(spark, sf001, out_dir=scratch)
-    folder = os.path.join(scratch, "sections")
-    accepted = spark.read.parquet(os.path.join(folder, "accepted=true"))
-    quarantined = spark.read.parquet(os.path.join(folder, "accepted=false"))
-    assert accepted.where(F.col("reason").isNotNull()).count() == 0
-    assert quarantined.where(F.col("reason").isNull()).count() == 0
-    cols = ["site_id", "section_type", "recorded_at"]
+    accepted = spark.read.parquet(os.path.join(scratch, "clean_sections"))
+    rejected = spark.read.parquet(os.path.join(scratch, "quarantine"))
     raw = read_table(spark, sf001, "site_sections")
-    known = read_table(spark, sf001, "site_register").select("site_id").distinct()
-    want = Counter(tuple(r) for r in raw.join(known, "site_id", "left_semi").select(*cols).distinct().collect())
-    assert Counter(tuple(r) for r in accepted.select(*cols).collect()) == want
-    assert accepted.count() + quarantined.count() == labelled.count()
+    known = read_table(spark, sf001, "site_register").select("site_id")
+    assert accepted.columns == ["site_id", "section_type"]
+    assert accepted.count() == raw.distinct().join(known, "site_id", "left_semi").count()
+    assert rejected.where("reason IS NULL").isEmpty()
+    assert accepted.count() + rejected.count() == labelled.count() == raw.count()
 
 
 def test_profile_counts(spark, sf001):
@@ -167,7 +164,48 @@ def test_run_all_reports_skips_committed_outputs(spark, sf0001, scratch):
     stamp = os.path.getmtime(marker)
     second = dict(jobs.run_all_reports(spark, sf0001, out_dir=scratch).collect())
     assert first == second and len(first) == 14
-    assert os.path.getmtime(marker) == stamp
+    assert os.path.getmtime(marker) == stamp and not os.path.exists(f"{scratch}/clean_links.2")
+
+
+def test_run_all_reports_follows_its_parameters(spark, sf0001, scratch):
+    jobs.run_all_reports(spark, sf0001, out_dir=scratch)
+    other = dict(jobs.run_all_reports(spark, sf0001, focal="none", out_dir=scratch).collect())
+    assert other["sites_vs_flow"] == other["report_region_flow"] == 0 and other["clean_links"] > 0
+    assert not os.path.exists(f"{scratch}/clean_links.2") and os.path.exists(f"{scratch}/report_region_flow.2")
+
+
+def test_export_follows_its_data(spark, sf0001, sf001, scratch):
+    jobs.export_reports(spark, sf0001, out_dir=scratch)
+    listed = dict(jobs.export_reports(spark, sf001, out_dir=scratch).collect())
+    assert listed["clean_flows"] == jobs.clean_flows(spark, sf001).count()
+
+
+STREAMS = [
+    ("site_register_stream_upsert", "site_register", "site_register_current"),
+    ("sections_stream_counts", "site_sections", "sections_per_site"),
+    ("site_changes_per_day_stream", "site_register", "site_changes_per_day"),
+    ("flows_stream_clean", "migration_stock", "clean_flows"),
+    ("links_stream_directory", "site_register", "clean_links"),
+]
+
+
+@pytest.mark.parametrize(("stream", "table", "batch"), STREAMS)
+def test_streams_read_folders_and_survive_a_replayed_first_batch(spark, sf0001, scratch, stream, table, batch):
+    read_table(spark, sf0001, table).repartition(3).write.parquet(f"{scratch}/in/{table}.parquet")
+    want = getattr(jobs, batch)(spark, sf0001)
+
+    def rows(df):
+        return Counter(tuple(r) for r in df.select(*sorted(set(df.columns) & set(want.columns))).collect())
+
+    columns = None
+    for _ in range(2):
+        got = getattr(jobs, stream)(spark, f"{scratch}/in", out_dir=f"{scratch}/out")
+        columns = sorted(set(got.columns) & set(want.columns))
+        assert rows(got) == Counter(tuple(r) for r in want.select(*columns).collect())
+        # The record that batch 0 was finished is lost, as when a query stops just before it.
+        for name in ("0", ".0.crc"):
+            if os.path.exists(done := f"{scratch}/out/_checkpoint/commits/{name}"):
+                os.rename(done, f"{scratch}/{stream}-{name}")
 
 
 def test_export_round_trip(spark, sf0001, scratch):
