@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import order_columns
-from flowlens.plans import audits, charts, clean, flows, reports, sites
+from flowlens.plans import audits, charts, clean, flows, reports, sites, territories
 from flowlens.session import new_run_dir, use_checkpoint_dir
 from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD, RAW_TABLES
 from flowlens.sources.csv import csv_read_back, csv_sink
@@ -439,6 +439,36 @@ def sites_vs_flow(spark, data_dir, focal=DEFAULT_FOCAL, period=DEFAULT_PERIOD):
     return charts.sites_vs_flow(_register(spark, data_dir), _clean_flows(spark, data_dir), focal, period)
 
 
+# ---------------------------------------------------------------------------
+# All territories.
+
+
+def migration_panel_filled(spark, data_dir, out_dir=None):
+    """Complete stock panel with gaps filled and marked, written as a table."""
+    return _written(spark, territories.migration_panel(_stock(spark, data_dir)), "migration_panel_filled", out_dir)
+
+
+def territory_profile(spark, data_dir, focal=DEFAULT_FOCAL, out_dir=None):
+    """One row per territory with its sites, networks and exchange with the focal one."""
+    per_site = reports.sections_per_site(clean.clean_sections(_sections(spark, data_dir)))
+    stock = _stock(spark, data_dir)
+    profile = territories.territory_profile(
+        _register(spark, data_dir), _current(spark, data_dir), per_site, stock, territories.migration_panel(stock), focal
+    )
+    return _written(spark, profile, "territory_profile", out_dir)
+
+
+def region_migration_matrix(spark, data_dir):
+    """Stock from every region to every region in each decade."""
+    panel = territories.migration_panel(_stock(spark, data_dir))
+    return territories.region_migration_matrix(panel, territory_profile(spark, data_dir))
+
+
+def sites_flow_correlation(spark, data_dir):
+    """Whether territories with more sites exchange more migrants with the focal one."""
+    return territories.sites_flow_correlation(territory_profile(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Whole runs: export and restartable report builds.
 
