@@ -11,7 +11,7 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +32,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 LONGEST_ROW = 512
 
 # Cells of one matrix, which bounds its memory.
-MATRIX_CELLS = 4_000_000
+MATRIX_CELLS = 500_000
 
 _NO_RANK = np.int32(np.iinfo(np.int32).max)
 _NO_KEY = np.uint64(np.iinfo(np.uint64).max)
@@ -91,7 +91,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class BytePairEncoder:
-    """Encoder and decoder for one file of ranked tokens."""
+    """Encoder for one file of ranked tokens."""
 
     def __init__(self, path: str, pattern: str = SPLIT_PATTERN) -> None:
         import regex
@@ -99,7 +99,6 @@ class BytePairEncoder:
         ranks = read_ranks(path)
         self._pairs = PairRanks(ranks)
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        self._tokens = {rank: token for token, rank in ranks.items()}
         self._split = regex.compile(pattern)
         self._chunks = ChunkMemory(self._encode_chunks)
 
@@ -107,10 +106,6 @@ class BytePairEncoder:
         """Token ids of each text."""
         return [np.frombuffer(b"".join(ids), "<i4") for ids in self._chunks.look_up(texts)]
 
-    def decode(self, ids: list[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self._tokens.__getitem__, ids))
-
     def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
         pieces = [self._split.findall(chunk) for chunk in chunks]
         distinct = list({piece for own in pieces for piece in own})
@@ -200,6 +195,18 @@ def load_encoder(path: str) -> BytePairEncoder:
     return BytePairEncoder(path)
 
 
+@functools.lru_cache(maxsize=2)
+def load_tokens(path: str) -> list[bytes]:
+    """The bytes of each token id."""
+    ranks = read_ranks(path)
+    return sorted(ranks, key=ranks.__getitem__)
+
+
+def _as_lists(ids: list[np.ndarray]) -> pa.Array:
+    values = np.concatenate([np.array([], np.int32), *ids])
+    return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, ids)]), pa.int32()), pa.array(values, pa.int32()))
+
+
 def encode_text(text: Column | str, rank_path: str) -> Column:
     """Array of the token ids of a text; empty where the text is missing or empty."""
 
@@ -208,21 +215,39 @@ def encode_text(text: Column | str, rank_path: str) -> Column:
         encoder = load_encoder(rank_path)
         for batch in batches:
             ids = [own for part in slices(value.as_py() for value in batch) for own in encoder.encode(part)]
-            offsets = np.cumsum([0, *map(len, ids)])
-            values = np.concatenate(ids) if ids else np.array([], np.int32)
-            yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int32()))
+            yield _as_lists(ids)
 
     return encode(text)
 
 
+def decode_all(rows: Iterable[np.ndarray | None], tokens: list[bytes]) -> pa.Array:
+    """The bytes that each row of ids stands for."""
+    return pa.array(
+        [None if ids is None else b"".join(map(tokens.__getitem__, ids.tolist())) for ids in rows], pa.binary()
+    )
+
+
+def encode_and_decode(text: Column | str, rank_path: str) -> Column:
+    """Struct of the token ids of a text and the bytes they decode to, in one pass."""
+
+    @F.arrow_udf("struct<ids:array<int>,decoded:binary>")
+    def both(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        encoder, tokens = load_encoder(rank_path), load_tokens(rank_path)
+        for batch in batches:
+            ids = [own for part in slices(value.as_py() for value in batch) for own in encoder.encode(part)]
+            yield pa.StructArray.from_arrays([_as_lists(ids), decode_all(ids, tokens)], ["ids", "decoded"])
+
+    return both(text)
+
+
 def decode_ids(ids: Column | str, rank_path: str) -> Column:
     """The bytes that an array of token ids stands for; missing ids give missing bytes."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = load_encoder(rank_path)
+        tokens = load_tokens(rank_path)
         for batch in batches:
-            yield pa.array([None if (own := value.as_py()) is None else encoder.decode(own) for value in batch], pa.binary())
+            yield decode_all((value.values.to_numpy() if value.is_valid else None for value in batch), tokens)
 
     return decode(ids)
 
@@ -230,10 +255,10 @@ def decode_ids(ids: Column | str, rank_path: str) -> Column:
 def byte_bpe_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
     path = default_tokenizer(RANK_FILE)
-    ids = read_table(spark, data_dir, "documents").select("doc_id", encode_text("text", path).alias("ids"))
-    return ids.select(
+    found = read_table(spark, data_dir, "documents").select("doc_id", encode_and_decode("text", path).alias("found"))
+    return found.select("doc_id", "found.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
-        F.sha2(decode_ids("ids", path), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -12,10 +12,10 @@ import re
 from collections.abc import Callable, Iterable, Iterator
 
 # Texts are worked on in slices of about so many characters, which bounds memory.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 
 # Chunks remembered by one worker, and the longest one worth remembering.
-REMEMBERED = 1_000_000
+REMEMBERED = 500_000
 REMEMBERED_CHARS = 64
 
 # A space next to other white space is no safe place to cut.
