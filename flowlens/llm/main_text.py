@@ -48,7 +48,7 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]
 
 FEATURES = (
     "words", "link_share", "words_before", "link_share_before", "words_after", "link_share_after", "in_side", "in_main",
-)
+)
 
 # Labelled blocks: the features in their order, then whether the block is main text.
 LABELLED_BLOCKS = """

@@ -41,7 +41,7 @@ SHRINKAGE = 1e-4
 STRUCTURE = (
     "symbols_per_word", "marks_per_word", "capital_share", "digit_share", "repeated_line_share",
     "repeated_word_share", "distinct_word_share", "chars_per_word", "log_words", "log_recorded_chars", "always",
-)
+)
 
 
 def structure_features(text: str | None, n_chars: int | None) -> list[float]:

@@ -18,7 +18,7 @@ MARKS = b"!?.,;:"
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_capitals", "n_digits", "n_marks",
-)
+)
 
 # Words in a window whose repetition counts.
 WINDOW = 3
