@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from flowlens.llm.tables import read_table, write_and_read
+from flowlens.llm.tables import read_table, small_side, write_and_read
 from flowlens.session import new_run_dir
 
 # Runs merged into one per round.
@@ -109,10 +109,10 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 
 def drop_marked(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """Rows of ``docs`` whose id and text hash are not in ``dropped``."""
+    """Rows of ``docs`` whose id and text hash are not in ``dropped``, a stored table."""
     left = docs.alias("left_docs")
     return left.join(
-        dropped,
+        small_side(dropped, 24),
         F.col(f"left_docs.{id_col}").eqNullSafe(F.col("dropped_id"))
         & (F.xxhash64(F.coalesce(F.col(f"left_docs.{text_col}"), F.lit(""))) == F.col("dropped_check")),
         "left_anti",

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.components import connected_components
 from flowlens.llm.exact_dedup import drop_marked, whole_text
-from flowlens.llm.tables import read_table, write_and_read
+from flowlens.llm.tables import read_table, small_side, write_and_read
 from flowlens.session import new_run_dir
 
 SHINGLE_WORDS = 5
@@ -336,6 +336,7 @@ def near_duplicate_classes(
 
     sizes = candidates.groupBy("component").agg(F.count("*").alias("n_rows"))
     wanted = candidates.join(sizes, "component").join(nodes.select("node", "digest", "top_id"), "node")
+    wanted = small_side(write_and_read(wanted, f"{path}/wanted"), 80)
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     texts = texts.join(
         wanted,

@@ -3,6 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# Largest join side that is sent to all executors instead of shuffling the other side.
+BROADCAST_BYTES = 16 << 20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -10,6 +14,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def small_side(stored: DataFrame, row_bytes: int) -> DataFrame:
+    """A stored table as a join side: broadcast if its rows fit, so that texts stay where they
+    are; joined by a shuffle otherwise."""
+    return F.broadcast(stored) if stored.count() * row_bytes <= BROADCAST_BYTES else stored
+
+
 def write_and_read(df: DataFrame, path: str) -> DataFrame:
     """Store an intermediate table in the shared folder and read it back.
 
