@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 SLICE_CHARS = 1_000_000
 
 # Chunks remembered by one worker, and the longest one worth remembering.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
 
 # A space next to other white space is no safe place to cut.

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flowlens.llm.byte_bpe import RANK_FILE, SPLIT_PATTERN, read_ranks
@@ -30,8 +30,6 @@ SPECIAL_TOKENS = {"<|endoftext|>": 50256}
 # Id written after each document.
 END_OF_DOCUMENT = 0
 
-_PIECE = "start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
-
 
 def piece_lengths(n: int, max_length: int = MAX_LENGTH) -> list[int]:
     """Lengths of the pieces of n tokens: full ones, then the binary digits of the rest."""
@@ -56,45 +54,27 @@ def _ids(path: str) -> ChunkMemory:
     return ChunkMemory(lambda chunks: [encode(chunk) for chunk in chunks])
 
 
-def text_pieces(text: Column | str, rank_path: str, max_length: int = MAX_LENGTH, with_ids: bool = True) -> Column:
-    """Array of the pieces of a text: start, length, ids_crc32, doc_tokens and, if wanted, the ids."""
-    if max_length & (max_length - 1):
-        raise ValueError("max_length must be a power of two")
-
-    @F.arrow_udf(f"array<struct<{_PIECE}>>")
-    def pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        memory = _ids(rank_path)
-        end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
-        for batch in batches:
-            counts, starts, lengths, sums, ids = [0], [], [], [], []
-            for part in slices(value.as_py() for value in batch):
-                for chunk_ids in memory.look_up(part):
-                    tokens, start = b"".join(chunk_ids) + end, 0
-                    own = piece_lengths(len(tokens) // 4, max_length)
-                    counts.append(len(own))
-                    lengths += own
-                    for length in own:
-                        starts.append(start)
-                        sums.append(zlib.crc32(tokens[4 * start : 4 * (start + length)]))
-                        start += length
-                    if with_ids:
-                        ids.append(tokens)
-            yield _as_lists(counts, starts, lengths, sums, ids if with_ids else None)
-
-    return pieces(text)
-
-
-def _as_lists(counts: list[int], starts: list[int], lengths: list[int], sums: list[int], ids: list[bytes] | None) -> pa.Array:
-    if ids is None:
-        id_lists = pa.nulls(len(lengths), pa.list_(pa.int32()))
-    else:
+def _pieces(doc_ids: pa.Array, encoded: list[bytes], max_length: int, with_ids: bool) -> pa.RecordBatch:
+    """One row per piece of some documents, given their ids as 32-bit integers."""
+    owners, starts, lengths, totals = [], [], [], []
+    for owner, tokens in enumerate(encoded):
+        own = piece_lengths(len(tokens) // 4, max_length)
+        owners += [owner] * len(own)
+        starts += np.cumsum([0, *own[:-1]]).tolist()
+        lengths += own
+        totals += [len(tokens) // 4] * len(own)
+    sums = [zlib.crc32(encoded[o][4 * s : 4 * (s + n)]) for o, s, n in zip(owners, starts, lengths)]
+    columns = {
+        "doc_id": doc_ids.take(pa.array(owners, pa.int64())),
+        "start": pa.array(starts, pa.int64()),
+        "length": pa.array(lengths, pa.int64()),
+        "ids_crc32": pa.array(sums, pa.int64()),
+        "doc_tokens": pa.array(totals, pa.int64()),
+    }
+    if with_ids:
         offsets = pa.array(np.cumsum([0, *lengths]), pa.int32())
-        id_lists = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(ids), "<i4")))
-    pieces, size = np.array(counts[1:], np.int64), np.array(lengths, np.int64)
-    totals = np.repeat(np.add.reduceat(size, np.cumsum(counts)[:-1]), pieces) if len(pieces) else size
-    fields = [pa.array(starts, pa.int64()), pa.array(size), pa.array(sums, pa.int64()), pa.array(totals), id_lists]
-    structs = pa.StructArray.from_arrays(fields, ["start", "length", "ids_crc32", "doc_tokens", "ids"])
-    return pa.ListArray.from_arrays(pa.array(np.cumsum(counts), pa.int32()), structs)
+        columns["input_ids"] = pa.ListArray.from_arrays(offsets, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    return pa.RecordBatch.from_pydict(columns)
 
 
 def pack_documents(
@@ -113,8 +93,22 @@ def pack_documents(
     doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset (always 0, as each
     sequence is one piece) and, if ``with_ids``, input_ids.
     """
-    # The pieces are used once, so Spark encodes each text once.
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.inline(text_pieces(text_col, rank_path, max_length, with_ids)))
+    if max_length & (max_length - 1):
+        raise ValueError("max_length must be a power of two")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Sequences leave slice by slice, so a task never holds the ids of a whole batch.
+        memory, end = _ids(rank_path), struct.pack("<I", END_OF_DOCUMENT)
+        for batch in batches:
+            at = 0
+            for texts in slices(value.as_py() for value in batch.column("text")):
+                encoded = [b"".join(ids) + end for ids in memory.look_up(texts)]
+                yield _pieces(batch.column("doc_id").slice(at, len(texts)), encoded, max_length, with_ids)
+                at += len(texts)
+
+    named = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    schema = f"doc_id {named.schema['doc_id'].dataType.simpleString()}, start long, length long, ids_crc32 long, doc_tokens long"
+    rows = named.mapInArrow(cut, schema + (", input_ids array<int>" if with_ids else ""))
     return rows.select(
         "doc_id",
         "start",
@@ -123,7 +117,7 @@ def pack_documents(
         "doc_tokens",
         F.monotonically_increasing_id().alias("sequence_id"),
         F.lit(0).cast("long").alias("offset"),
-        *([F.col("ids").alias("input_ids")] if with_ids else []),
+        *(["input_ids"] if with_ids else []),
     )
 
 
