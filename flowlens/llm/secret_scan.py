@@ -61,6 +61,22 @@ class SecretRule:
                 yield match.span()
 
 
+# What may stand between the lines of a key: white space, escaped line ends, quotes and the like.
+_BETWEEN = r"(?:\\+[nrt]?|[^A-Za-z0-9\\-]|-(?!----))*+"
+
+# Fields of an encrypted key, such as DEK-Info, and the first line of its base64 body.
+_KEY_STARTS = rf"(?:{_BETWEEN}[A-Za-z][A-Za-z-]*+:\x20*+[^\s\\]++)*+{_BETWEEN}[A-Za-z0-9+/]{{16}}"
+
+# A key runs to the END line of its kind. Without one it runs to its last base64 line, which
+# may be short. A header that prose mentions has no body.
+_PRIVATE_KEY = (
+    r"-----BEGIN ([A-Z ]*)PRIVATE KEY-----(?:"
+    rf"(?:{_KEY_STARTS}(?:[^-]|-(?!----))*+|[A-Za-z0-9+/=\s\\\"]*+)-{{5,}}END \1PRIVATE KEY-----"
+    rf"|{_KEY_STARTS}[A-Za-z0-9+/]*+=*+(?:{_BETWEEN}[A-Za-z0-9+/]{{16,}}+=*+)*+"
+    r"(?:(?:\r?\n|\\+n)[\x20\t>]*+[A-Za-z0-9+/]++=*+(?![^\s\\\"'])(?!\x20)|\x20[A-Za-z0-9+/]++={1,2}(?!\S))?"
+    r")?"
+)
+
 # Published formats of credentials; the first three are the base kinds.
 RULES = (
     SecretRule(
@@ -72,7 +88,7 @@ RULES = (
     ),
     SecretRule("access", r"AKIA[A-Z0-9]+", least_chars=20),
     SecretRule("hex", r"[0-9a-f]+", least_chars=24),
-    SecretRule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    SecretRule("private_key", _PRIVATE_KEY),
     SecretRule("code_host", r"gh[pousr]_[A-Za-z0-9]{36,255}"),
     SecretRule("chat", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("maps", r"AIza[0-9A-Za-z_-]{35}"),

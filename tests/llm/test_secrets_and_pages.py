@@ -50,6 +50,25 @@ def test_redaction_leaves_the_rest(spark):
     assert secret_scan.hide_spans("abcdef", [(1, 0, 4), (2, 1, 5)]) == "a[SECRET]f"
 
 
+# An invented key body: three full lines and a short one.
+KEY_LINES = ["MIIE" + "aB3/" * 15, "nR+9" * 16, "tZ0k" * 16, "Qw8="]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\\n", " ", "\n  > "])
+@pytest.mark.parametrize("fields", [[], ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF00FF", ""]])
+@pytest.mark.parametrize("end", [["-----END RSA PRIVATE KEY-----"], []])
+def test_no_part_of_a_private_key_is_left(line_end, fields, end):
+    key = line_end.join(["-----BEGIN RSA PRIVATE KEY-----", *fields, *KEY_LINES, *end])
+    text = f"before {key}\nand after"
+    assert secret_scan.hide_spans(text, secret_scan.find_spans([text])[0]) == "before [SECRET]\nand after"
+
+
+def test_text_after_a_mentioned_key_header_stays():
+    text = "It starts with -----BEGIN PRIVATE KEY-----, then come lines. It ends with -----END PRIVATE KEY-----."
+    hidden = secret_scan.hide_spans(text, secret_scan.find_spans([text])[0])
+    assert hidden == "It starts with [SECRET], then come lines. It ends with -----END PRIVATE KEY-----."
+
+
 ARTICLE = """<html><head><title>T</title><script>if (a<b) { "</p>" }</script></head><body class="page">
 <div class="top menu"><a href="/a>b">Home</a> <a href="/b">More</a></div><!-- <p>old</p> -->
 <article><header><h1>Caf&eacute; &amp; bar</h1></header><p>First <b>bold</b>&nbsp;line<br>goes on
