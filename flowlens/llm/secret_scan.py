@@ -94,7 +94,7 @@ RULES = (
     SecretRule("maps", r"AIza[0-9A-Za-z_-]{35}"),
     SecretRule("payment", r"[rs]k_live_[0-9A-Za-z]{16,}"),
     SecretRule("signed_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
-    SecretRule("url_password", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]{1,100}:[^\s/@]{1,100}@"),
+    SecretRule("url_password", r"[a-z][a-z0-9+.-]{1,20}://[^\s/:@]++:[^\s/@]++@"),
 )
 BASE_KINDS = ("assign", "access", "hex")
 

@@ -69,6 +69,13 @@ def test_text_after_a_mentioned_key_header_stays():
     assert hidden == "It starts with [SECRET], then come lines. It ends with -----END PRIVATE KEY-----."
 
 
+@pytest.mark.parametrize(("user", "password"), [("me", "Zy_9" * 200), ("Zy_9" * 200, "x"), ("me", "a:b")])
+def test_passwords_in_addresses_of_any_length(user, password):
+    # Invented credentials.
+    text = f"clone https://{user}:{password}@host/repo now"
+    assert secret_scan.hide_spans(text, secret_scan.find_spans([text])[0]) == "clone [SECRET]host/repo now"
+
+
 ARTICLE = """<html><head><title>T</title><script>if (a<b) { "</p>" }</script></head><body class="page">
 <div class="top menu"><a href="/a>b">Home</a> <a href="/b">More</a></div><!-- <p>old</p> -->
 <article><header><h1>Caf&eacute; &amp; bar</h1></header><p>First <b>bold</b>&nbsp;line<br>goes on
