@@ -37,8 +37,21 @@ INLINE = frozenset(
 CONTAINERS = frozenset("article aside body center details dialog div dl fieldset figure footer form header li main menu nav ol section table td ul".split())
 MAIN_TAGS = frozenset(("article", "main"))
 SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-# Words in a class, id or role that mark a side block, and those that mark main text.
+# Names in a class, id or role that mark a side block: one of these words, alone or with words
+# that only say what kind of part it is. Names such as no-sidebar, has-comments or entry-header
+# describe the layout or the text itself.
+_SIDE_WORD = (
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
+    r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|"
+    r"social|sponsor\w*|subscribe|toolbar|widget)"
+)
 _SIDE_NAMES = re.compile(
+    rf"(?<!\S)(?:site[_-]+)?{_SIDE_WORD}(?:[_-]+(?:{_SIDE_WORD}|area|bar|box|buttons?|form|items?|links?|list|slot|unit|\d+))*(?!\S)",
+    re.IGNORECASE,
+)
+# Tags whose names say nothing: they hold the text of the page, whatever else it has.
+_TEXT_HOLDERS = MAIN_TAGS | {"body"}
+_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
     r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|"
     r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
@@ -165,7 +178,8 @@ def text_blocks(page: str) -> list[Block]:
             _, side, main = open_tags[-1] if open_tags else ("", False, False)
             names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
             # The header of an article holds its headline.
-            side = side or (name in SIDE_TAGS and not (main and name == "header")) or bool(_SIDE_NAMES.search(names))
+            if name not in _TEXT_HOLDERS and not (main and name == "header"):
+                side = side or name in SIDE_TAGS or bool(_SIDE_NAMES.search(names))
             open_tags.append((name, side, main or name in MAIN_TAGS))
     add(page[at:])
     end_block()

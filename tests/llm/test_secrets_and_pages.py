@@ -100,6 +100,26 @@ def test_main_text(page, text):
     assert main_text.main_text_of(page, main_text.train_tree()) == text
 
 
+PARAGRAPHS = "<p>" + "word " * 40 + "</p><p>" + "more " * 30 + "</p>"
+PARAGRAPH_TEXT = "word " * 39 + "word\n" + "more " * 29 + "more"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f'<body class="single no-sidebar">{PARAGRAPHS}</body>', PARAGRAPH_TEXT),
+        (f'<body class="sidebar"><main class="widget">{PARAGRAPHS}</main></body>', PARAGRAPH_TEXT),
+        (f'<article class="post has-comments">{PARAGRAPHS}</article>', PARAGRAPH_TEXT),
+        (f'<article><header class="entry-header"><h1>A headline</h1></header>{PARAGRAPHS}</article>', f"A headline\n{PARAGRAPH_TEXT}"),
+        (f'<article><header class="header"><h1>A headline</h1></header>{PARAGRAPHS}</article>', f"A headline\n{PARAGRAPH_TEXT}"),
+        (f'<article>{PARAGRAPHS}<div class="x comment-list">{PARAGRAPHS}</div></article>', PARAGRAPH_TEXT),
+        (f'<article>{PARAGRAPHS}<div id="site-footer">{PARAGRAPHS}</div></article>', PARAGRAPH_TEXT),
+    ],
+)
+def test_names_of_the_layout_do_not_hide_text(page, text):
+    assert main_text.main_text_of(page, main_text.train_tree()) == text
+
+
 def test_tree_agrees_with_its_table():
     width = len(main_text.FEATURES) + 1
     rows = [line.split()[:width] for line in main_text.LABELLED_BLOCKS.strip().splitlines()]
