@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 
 from flowlens.llm.tables import read_table
 
-# Markup that holds no running text.
+# Markup that holds no running text. Only the elements in ``_RAW`` run to the end of the page
+# if they are never closed, and they cannot close themselves.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)\b.*?(?:</\1\s*>|\Z)",
-    re.DOTALL | re.IGNORECASE,
+    r"<(?:(!--)|(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)(?=[\s/>]))", re.IGNORECASE
 )
+_RAW = frozenset(("!--", "script", "style", "textarea", "title"))
 _TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""")
 
 # Tags inside running text; every other tag ends a block.
@@ -131,9 +132,43 @@ class Block:
     in_main: bool
 
 
+@functools.cache
+def _end_of(name: str) -> re.Pattern[str]:
+    return re.compile("--!?>" if name == "!--" else rf"</{name}(?=[\s/>])[^>]*>", re.IGNORECASE)
+
+
+def without_hidden(page: str) -> str:
+    """The page without comments and elements that hold no running text."""
+    parts, at, never_closed = [], 0, set()
+    found = _HIDDEN.search(page)
+    while found:
+        name = (found.group(1) or found.group(2)).lower()
+        end = None
+        if name not in _RAW:
+            tag = _TAG.match(page, found.start())
+            if tag and tag.group(3).endswith("/"):
+                end = tag.end()
+        if end is None and name not in never_closed:
+            # The dashes that open a comment can also close it, as in <!-->.
+            closing = _end_of(name).search(page, found.start() + 2 if name == "!--" else found.end())
+            if closing:
+                end = closing.end()
+            elif name in _RAW:
+                end = len(page)
+            else:
+                never_closed.add(name)
+        if end is None:
+            found = _HIDDEN.search(page, found.end())
+            continue
+        parts += [page[at : found.start()], " "]
+        at = end
+        found = _HIDDEN.search(page, end)
+    return "".join([*parts, page[at:]])
+
+
 def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with references decoded and white space folded."""
-    page = _HIDDEN.sub(" ", page)
+    page = without_hidden(page)
     blocks: list[Block] = []
     open_tags: list[tuple[str, bool, bool]] = []  # name, inside a side block, inside main text
     parts: list[str] = []

@@ -120,6 +120,30 @@ def test_names_of_the_layout_do_not_hide_text(page, text):
     assert main_text.main_text_of(page, main_text.train_tree()) == text
 
 
+@pytest.mark.parametrize(
+    "before",
+    [
+        '<svg class="icon" viewBox="0 0 1 1"/>',
+        '<svg data-x="a>b" />',
+        "<title-bar></title-bar>",
+        "<button-group></button-group>",
+        "<select-menu/>",
+        "<button>",
+        "<!-->",
+        "<svg><path d='M0'/>hidden</svg><BUTTON>hidden</BUTTON ><style>p > a {}</style><!-- <p>hidden</p> -->",
+    ],
+)
+@pytest.mark.parametrize("after", ["", "<svg><text>hidden</text></svg>"])
+def test_hidden_elements_end_where_they_close(before, after):
+    page = f"<article>{before}{PARAGRAPHS}{after}</article>"
+    assert main_text.main_text_of(page, main_text.train_tree()) == PARAGRAPH_TEXT
+
+
+@pytest.mark.parametrize("opening", ["<script>", "<style/>", "<textarea>", "<title>", "<!-- "])
+def test_raw_elements_that_never_close_hide_the_rest(opening):
+    assert main_text.without_hidden(f"<p>text{opening}<p>hidden</p>") == "<p>text "
+
+
 def test_tree_agrees_with_its_table():
     width = len(main_text.FEATURES) + 1
     rows = [line.split()[:width] for line in main_text.LABELLED_BLOCKS.strip().splitlines()]
