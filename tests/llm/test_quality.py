@@ -80,6 +80,23 @@ def test_held_out_accuracy(spark, data_root, report, label):
     assert (rows.predicted == rows[label]).mean() > 0.95
 
 
+def test_a_phrase_of_ordinary_words_is_evidence(spark):
+    # Invented texts: all hold the same words, and only the order of three of them tells the classes apart.
+    random = np.random.default_rng(3)
+    vocabulary = prose(60, 5).split()
+    texts = []
+    for number in range(400):
+        words = list(random.permutation(vocabulary))
+        phrase = ["green", "paper", "boat"] if number % 2 else ["paper", "green", "boat"]
+        at = random.integers(1, 50)
+        texts.append(" ".join(words[:at] + phrase + words[at:]))
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i, 1, i % 2) for i in range(400)], "doc_id bigint, quality int, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    rows = docs.filter(labelled.is_held_out("doc_id")).select("doc_id", toxicity.toxicity_score("text", model).alias("s")).toPandas()
+    assert len(rows) > 50 and ((rows.s >= toxicity.TOXIC_SCORE) == (rows.doc_id % 2 == 1)).mean() > 0.95
+
+
 def test_models_without_labels_or_texts(spark):
     docs = documents(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
