@@ -41,11 +41,16 @@ SHRINKAGE = 1e-4
 STRUCTURE = (
     "symbols_per_word", "marks_per_word", "capital_share", "digit_share", "repeated_line_share",
     "repeated_word_share", "distinct_word_share", "chars_per_word", "log_words", "log_recorded_chars", "always",
+    "no_recorded_chars",
 )
 
 
 def structure_features(text: str | None, n_chars: int | None) -> list[float]:
-    """The values named in ``STRUCTURE``, each of order one."""
+    """The values named in ``STRUCTURE``, each of order one.
+
+    Where no length is recorded, that of the text stands in and the last value says so.
+    """
+    recorded = len(text or "") if n_chars is None else n_chars
     words, chars, symbols, dup_lines, repeats, lines, distinct, capitals, digits, marks = text_counts(text)
     some, some_chars = max(words, 1), max(chars, 1)
     return [
@@ -58,8 +63,9 @@ def structure_features(text: str | None, n_chars: int | None) -> list[float]:
         2 * distinct / some,
         min(chars / some, 40.0) / 10,
         np.log1p(words) / 5,
-        np.log1p(max(n_chars or 0, 0)) / 7,
+        np.log1p(max(recorded, 0)) / 7,
         1.0,
+        float(n_chars is None),
     ]
 
 
@@ -146,17 +152,17 @@ def fit_quality(docs: DataFrame, labels: DataFrame, limit: int = SAMPLE_ROWS) ->
     Without labels the machine is left as it starts, with scores near one half.
     """
     machine = FactorisationMachine.new()
-    chosen = training_rows(docs, labels, "quality", limit)
+    chosen = training_rows(docs, labels, "quality", limit, ("n_chars",))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            for text, n_chars, label in zip(batch.column("text"), batch.column("n_chars").to_pylist(), batch.column("label").to_pylist()):
                 text = text.as_py()
                 slots, shares = word_features(text)
-                row = {"label": [label], "slots": [slots], "shares": [shares], "structure": [structure_features(text, len(text or ""))]}
+                row = {"label": [label], "slots": [slots], "shares": [shares], "structure": [structure_features(text, n_chars)]}
                 yield pa.RecordBatch.from_pydict(row, _DESCRIBED)
 
-    rows = chosen.select("text", "label").mapInArrow(describe, "label int, slots array<int>, shares array<float>, structure array<float>")
+    rows = chosen.select("text", "n_chars", "label").mapInArrow(describe, "label int, slots array<int>, shares array<float>, structure array<float>")
     rows = rows.toPandas()
     if len(rows):
         structure = np.arange(WORD_SLOTS, WORD_SLOTS + len(STRUCTURE), dtype=np.int32)

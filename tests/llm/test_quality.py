@@ -109,6 +109,22 @@ def test_models_without_labels_or_texts(spark):
     assert docs.limit(0).select(toxicity.toxicity_score("text", model)).count() == 0
 
 
+def test_the_recorded_length_is_learned(spark):
+    # Invented: only the recorded length tells good texts from bad ones.
+    docs = documents(spark, [prose(40, i) for i in range(300)])
+    docs = docs.withColumn("n_chars", F.when(F.col("doc_id") % 2 == 1, 100_000).otherwise(1).cast("long"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"))
+    machine = quality_model.fit_quality(docs, labels)
+    rows = docs.filter(labelled.is_held_out("doc_id")).select("doc_id", quality_model.quality_score("text", "n_chars", machine).alias("s"))
+    rows = rows.toPandas()
+    assert ((rows.s > 0.5) == (rows.doc_id % 2 == 1)).mean() > 0.95
+
+
+def test_a_missing_length_is_marked():
+    missing, given = (quality_model.structure_features("a few words", n) for n in (None, 11))
+    assert missing[:-1] == given[:-1] and (missing[-1], given[-1]) == (1.0, 0.0)
+
+
 def test_pairs_are_scored_by_the_sum_of_squares():
     machine = quality_model.FactorisationMachine.new()
     x = quality_model.Features.of(["a b c a", ""], [7, None])
