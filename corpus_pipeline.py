@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from flowlens.llm.byte_bpe import RANK_FILE
 from flowlens.llm.exact_dedup import drop_exact_duplicates
 from flowlens.llm.near_duplicates import drop_near_duplicates
-from flowlens.llm.packing import pack_documents
+from flowlens.llm.packing import pack_documents, write_length_buckets
 from flowlens.llm.quality_rules import keep_good_texts
 from flowlens.llm.secret_scan import redact_secrets
 from flowlens.llm.tables import read_table, write_and_read
@@ -62,9 +62,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents table and return the training sequences."""
+    """Apply all stages to the documents table and return the training sequences.
+
+    These are stored in one folder per length, so that batches of one length are read alone.
+    """
     docs = read_table(spark, data_dir, "documents")
     path = new_run_dir(spark, "corpus")
-    for number, (name, stage) in enumerate(STAGES):
+    *earlier, (_, pack) = STAGES
+    for number, (name, stage) in enumerate(earlier):
         docs = write_and_read(stage(spark, docs, data_dir), f"{path}/{number}-{name.replace(' ', '-')}")
-    return docs
+    sequences = pack(spark, docs, data_dir)
+    write_length_buckets(sequences, f"{path}/sequences")
+    return spark.read.schema(sequences.schema).parquet(f"{path}/sequences").select(sequences.columns)

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.rows import ODD_TEXTS, documents, prose
 
@@ -25,6 +27,8 @@ def test_stages_keep_clean_texts_and_drop_the_rest(spark, scratch):
     assert left[0].text == clean and left[4].text.endswith('[SECRET]"') and left[4].n_chars == len(left[4].text)
     sequences = corpus_pipeline.run(spark, scratch)
     assert {row.doc_id for row in sequences.collect()} == set(left)
+    assert sequences.columns == corpus_pipeline.training_sequences(spark, docs, scratch).columns
+    assert all(f"/length={row.length}/" in row.file for row in sequences.select("length", F.input_file_name().alias("file")).collect())
 
 
 def test_empty_table(spark, scratch):
