@@ -25,16 +25,20 @@ def is_missing(c: Column | str, mark: str = MISSING_MARK) -> Column:
     return col.isNull() | (col == mark)
 
 
+def _digits(c: Column) -> Column:
+    return F.regexp_extract(c, r"^(-?[0-9]+)", 1)
+
+
 def is_whole_number(c: Column | str) -> Column:
-    """True when the text is a whole number (NULL for NULL input)."""
-    return _col(c).rlike(WHOLE_NUMBER_PATTERN)
+    """True when the text is a whole number of at most 64 bits (NULL for NULL input)."""
+    col = _col(c)
+    return col.rlike(WHOLE_NUMBER_PATTERN) & (col.isNull() | _digits(col).try_cast("bigint").isNotNull())
 
 
 def try_parse_whole(c: Column | str) -> Column:
     """Text to a 64-bit integer; NULL for NULL, the missing mark or any other text."""
     col = _col(c)
-    digits = F.regexp_extract(col, r"^(-?[0-9]+)", 1)
-    return F.when(is_whole_number(col), digits.try_cast("bigint"))
+    return F.when(col.rlike(WHOLE_NUMBER_PATTERN), _digits(col).try_cast("bigint"))
 
 
 def parse_whole_strict(c: Column | str, name: str | None = None, mark: str = MISSING_MARK) -> Column:
@@ -45,10 +49,9 @@ def parse_whole_strict(c: Column | str, name: str | None = None, mark: str = MIS
     """
     col = _col(c)
     label = name or "value"
-    digits = F.regexp_extract(col, r"^(-?[0-9]+)", 1)
     return (
         F.when(is_missing(col, mark), F.lit(None).cast("bigint"))
-        .when(is_whole_number(col), digits.cast("bigint"))
+        .when(is_whole_number(col), try_parse_whole(col))
         .otherwise(
             F.raise_error(F.concat(F.lit(f"not a whole number in {label}: "), col)).cast("bigint")
         )

@@ -18,14 +18,16 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import order_columns
-from flowlens.plans import audits, charts, clean, flows, reports, sites, territories
+from flowlens.plans import audits, charts, clean, flows, history, reports, sites, territories
+from flowlens.schemas import SITE_REGISTER
 from flowlens.session import new_run_dir, use_checkpoint_dir
 from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD, RAW_TABLES
+from flowlens.sources.buckets import BucketedTable, replace_rows
 from flowlens.sources.csv import csv_read_back, csv_sink
-from flowlens.sources.outputs import VersionedTable, build_from, built_from, free_path, input_state, write_table
+from flowlens.sources.outputs import build_from, built_from, free_path, input_state, write_table
 from flowlens.sources.tables import read_table, table_path
 from flowlens.streaming.ingest import stream_clean_flows, stream_section_counts
-from flowlens.streaming.register import stream_changes_per_day, stream_link_directory, stream_register_upsert
+from flowlens.streaming.register import stream_changes_per_day, stream_link_directory, stream_register_upsert, upsert_latest
 from flowlens.streaming.sources import stream_table
 
 
@@ -132,18 +134,33 @@ def sections_quarantine(spark, data_dir, out_dir=None):
 
 
 def site_register_current(spark, data_dir, out_dir=None):
-    """Upsert the register into the current-site table (a new committed snapshot)."""
-    table = VersionedTable(spark, f"{_run_dir(spark, 'site_register_current', out_dir)}/site_register_current")
-    prev = table.latest()
-    updates = _register(spark, data_dir)
-    merged = sites.site_register_current(updates if prev is None else prev.unionByName(updates))
-    return table.write(merged, (table.latest_version() or 0) + 1)
+    """Upsert the register into the current-site table; only buckets with delivered sites change."""
+    root = f"{_run_dir(spark, 'site_register_current', out_dir)}/site_register_current"
+    table = BucketedTable(spark, root, ["site_id"], SITE_REGISTER)
+    return table.merge(_register(spark, data_dir), upsert_latest)
 
 
 def site_register_as_of(spark, data_dir, as_of=sites.DEFAULT_AS_OF):
     return sites.site_register_as_of(_register(spark, data_dir), as_of)
 
 
+def site_register_history(spark, data_dir, out_dir=None, deliveries: Sequence[DataFrame] | None = None):
+    """Merge delivered register rows into the stored history; return all versions.
+
+    ``deliveries`` defaults to the register read once."""
+    root = f"{_run_dir(spark, 'site_register_history', out_dir)}/site_register_history"
+    table = BucketedTable(spark, root, ["site_id"], history.HISTORY_SCHEMA)
+    for delivery in deliveries or [_register(spark, data_dir)]:
+        merged = history.merge_into_history(table, delivery)
+    return merged
+
+
+def sections_as_listed(spark, data_dir, out_dir=None):
+    """Write every listed section with its site as it stood then."""
+    versions = site_register_history(spark, data_dir)
+    return _written(spark, history.sections_as_listed(_sections(spark, data_dir), versions), "sections_as_listed", out_dir)
+
+
 def site_version_history(spark, data_dir):
     return sites.site_version_history(_register(spark, data_dir))
 
@@ -628,19 +645,12 @@ def corridor_totals_upsert(spark, data_dir, out_dir=None, deliveries: Sequence[D
     (never added to them), so re-delivering a file or rerunning the job leaves the
     table unchanged. ``deliveries`` defaults to the migration stock read once.
     """
-    table = VersionedTable(spark, f"{_run_dir(spark, 'corridor_totals_upsert', out_dir)}/corridor_totals")
+    keys = ["origin_code", "dest_code"]
+    root = f"{_run_dir(spark, 'corridor_totals_upsert', out_dir)}/corridor_totals"
+    table = BucketedTable(spark, root, keys, "origin_code string, dest_code string, p2000 bigint")
     for delivery in deliveries or [_stock(spark, data_dir)]:
-        fresh = flows.corridor_totals(delivery).select("origin_code", "dest_code", "p2000")
-        prev = table.latest()
-        if prev is None:
-            merged = fresh
-        else:
-            # Corridors are matched NULL-safely: a NULL code is a corridor key too.
-            replaced = fresh.select(F.col("origin_code").alias("_o"), F.col("dest_code").alias("_d"))
-            same = prev["origin_code"].eqNullSafe(replaced["_o"]) & prev["dest_code"].eqNullSafe(replaced["_d"])
-            merged = prev.join(replaced, same, "left_anti").unionByName(fresh)
-        table.write(merged, (table.latest_version() or 0) + 1)
-    return table.latest()
+        merged = table.merge(flows.corridor_totals(delivery).select(*keys, "p2000"), replace_rows(keys))
+    return merged
 
 
 def site_register_stream_upsert(spark, data_dir, out_dir=None):

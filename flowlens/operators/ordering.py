@@ -8,17 +8,16 @@ from pyspark.sql import functions as F
 
 
 def with_arrival_position(df: DataFrame, file_col: str = "_file", row_col: str = "_row") -> DataFrame:
-    """Attach each row's file and row index within that file (arrival order).
+    """Attach the number of each row's file and its index within that file (arrival order).
 
     Works on a DataFrame read straight from Parquet files; part files are ordered by
     their number, then by path, the rows within a file by their index.
     """
-    part = F.regexp_extract("_metadata.file_name", r"^part-([0-9]+)", 1).try_cast("bigint")
-    return df.select(
-        "*",
-        F.struct(part.alias("part"), F.col("_metadata.file_path").alias("path")).alias(file_col),
-        F.col("_metadata.row_index").alias(row_col),
-    )
+    part = F.regexp_extract(F.element_at(F.split("_path", "/"), -1), r"^part-([0-9]+)", 1).try_cast("bigint")
+    in_order = F.row_number().over(Window.orderBy(part, "_path"))
+    files = df.select(F.col("_metadata.file_path").alias("_path")).distinct().select("_path", in_order.alias(file_col))
+    rows = df.select("*", F.col("_metadata.file_path").alias("_path"), F.col("_metadata.row_index").alias(row_col))
+    return rows.join(files, "_path").drop("_path")
 
 
 def running_max_before(

@@ -101,7 +101,7 @@ def _net_flow_values(flows: DataFrame, focal: str, period: str) -> DataFrame:
     b = b.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
     j = a.join(b, ["country_code", "_salt"], "inner")
     return j.groupBy("country_code", (F.col("_a") - F.col("_b")).alias("net_flow")).agg(
-        F.sum(F.col("_ca") * F.col("_cb")).alias("pairs")
+        F.sum(F.col("_ca").cast("decimal(19,0)") * F.col("_cb")).alias("pairs")
     )
 
 
@@ -123,9 +123,10 @@ def report_country_summary(
     c_agg = countries.groupBy("country_code", "country_name").agg(F.count(F.lit(1)).alias("_mc"))
     n_agg = _net_flow_values(flows, focal, period)
     j = h_agg.join(c_agg, "country_code", "inner").join(n_agg, "country_code", "inner")
-    weight = F.col("_mc") * F.col("pairs")
+    # Pairs of very frequent rows exceed 64 bits; their mean needs a double's precision only.
+    weight = F.col("_mc") * F.col("pairs").cast("double")
     g = j.groupBy("country_name", "site_count", "net_flow").agg(
-        (F.sum(F.col("_s") * weight).cast("double") / F.sum(F.col("_c") * weight).cast("double")).alias("avg_sections")
+        (F.sum(F.col("_s") * weight) / F.sum(F.col("_c") * weight)).alias("avg_sections")
     )
     out = g.select("country_name", F.col("site_count").cast("long"), "avg_sections", F.col("net_flow").cast("long"))
     return out.orderBy(

@@ -106,6 +106,57 @@ def csv_scan_skip_bad_lines(
     return _read(spark, path, schema, staging_dir, null_tokens, multiline, skip_bad=True)
 
 
+# Numbers as text: whole ones, and those with a decimal part or an exponent.
+_WHOLE = r"\A[+-]?[0-9]+\z"
+_NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+
+
+def csv_import(
+    spark: SparkSession,
+    path: str,
+    staging_dir: str,
+    table_dir: str,
+    null_tokens: Sequence[str] = NULL_TOKENS,
+    multiline: bool = True,
+) -> tuple[DataFrame, DataFrame]:
+    """Load a header-first CSV without declared types: write it as a table, choosing each
+    column's type from all its values, and say what was loaded.
+
+    A column is ``bigint`` if all its values are whole numbers within 64 bits, else ``double``
+    if all are numbers, else ``string``, as is a column without values. The records are read
+    once, as text; one aggregate over them decides, so neither their order nor a sample
+    matters. A record with too many fields fails the job.
+
+    Returns the table and its profile: position (from 1), column_name, data_type, row_count
+    and non_null_count.
+    """
+    header = spark.read.option("header", True).option("multiLine", multiline).option("quote", '"').option("escape", '"')
+    names = header.csv(path).columns
+    text = csv_scan(
+        spark, path, staging_dir, StructType([StructField(n, StringType()) for n in names]), null_tokens, multiline
+    )
+
+    def found(name: str) -> Column:
+        c = F.col(f"`{name}`")
+        whole = F.when(c.isNotNull(), c.rlike(_WHOLE) & c.try_cast("bigint").isNotNull())
+        return F.struct(
+            F.count(c).alias("values"),
+            F.coalesce(F.bool_and(whole), F.lit(False)).alias("whole"),
+            F.coalesce(F.bool_and(c.rlike(_NUMBER)), F.lit(False)).alias("number"),
+        ).alias(name)
+
+    # One row, whatever the size of the file.
+    *columns, rows = text.agg(*[found(name) for name in names], F.count(F.lit(1))).first()
+    types = ["bigint" if c["whole"] else "double" if c["number"] else "string" for c in columns]
+    table = write_table(text.select(*[F.col(f"`{n}`").cast(t).alias(n) for n, t in zip(names, types)]), table_dir)
+    profile = [
+        (position, name, data_type, rows, column["values"])
+        for position, (name, data_type, column) in enumerate(zip(names, types, columns), start=1)
+    ]
+    schema = "position bigint, column_name string, data_type string, row_count bigint, non_null_count bigint"
+    return table, spark.createDataFrame(profile, schema)
+
+
 def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read what ``csv_sink`` wrote: an empty field is NULL, a quoted empty one is empty text."""
     return (

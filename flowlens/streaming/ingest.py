@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from flowlens.plans.clean import label_flow_rows
 from flowlens.settings import MISSING_MARK, PERIODS
-from flowlens.sources.outputs import VersionedTable, committed_path, list_children, write_once
+from flowlens.sources.buckets import BucketedTable, replace_rows
+from flowlens.sources.outputs import committed_path, list_children, write_once
 from flowlens.streaming.sources import run_until_caught_up
 
 
@@ -18,7 +19,7 @@ def stream_section_counts(spark: SparkSession, sections_stream: DataFrame, table
 
     The count is a streaming aggregate whose state (one counter per site) lives in
     the state store under the checkpoint; in update mode each batch emits only the
-    sites whose count changed, and those replace their rows in a versioned table.
+    sites whose count changed, and those replace their rows in a bucketed table.
     A restart resumes from the last committed batch, so no row is counted twice.
     """
     counts = (
@@ -26,20 +27,15 @@ def stream_section_counts(spark: SparkSession, sections_stream: DataFrame, table
         .groupBy("site_id")
         .agg(F.count("section_type").alias("section_count"))
     )
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, ["site_id"], "site_id string, section_count bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(below=batch_id)
-        merged = batch if prev is None else prev.join(batch.select("site_id"), "site_id", "left_anti").unionByName(batch)
-        table.write(merged, batch_id)
+        table.merge(batch, replace_rows(["site_id"]), batch_id)
 
     run_until_caught_up(
         counts.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     )
-    result = table.latest()
-    if result is None:
-        return spark.createDataFrame([], "site_id string, section_count bigint")
-    return result
+    return table.latest()
 
 
 def stream_clean_flows(

@@ -1,10 +1,10 @@
 """Streaming maintenance of the current-site table and of the link directory.
 
-Upserts go to a versioned table (see ``flowlens.sources.outputs``): micro-batch
-``b`` writes snapshot ``b`` from the latest committed snapshot before ``b``. When a
-stopped query restarts, Structured Streaming replays the uncommitted batch with
-the same id and the same rows, which rewrites the same snapshot, so no version is
-lost or applied twice.
+Upserts go to a bucketed table (see ``flowlens.sources.buckets``): micro-batch ``b``
+merges into the state committed before ``b`` and rewrites only the buckets it touches.
+When a stopped query restarts, Structured Streaming replays the uncommitted batch with
+the same id and the same rows, which gives the same state, so no version is lost or
+applied twice.
 """
 
 from __future__ import annotations
@@ -16,27 +16,28 @@ from flowlens.functions.text import classify_by_substring, split_delimited, stri
 from flowlens.operators.versions import latest_per_key
 from flowlens.plans.audits import utc_day
 from flowlens.settings import LINK_SEPARATOR, NETWORK_RULES
-from flowlens.sources.outputs import VersionedTable
+from flowlens.sources.buckets import BucketedTable
 from flowlens.streaming.sources import run_until_caught_up
 
 CURRENT_COLUMNS = ("site_id", "site_name", "country_code", "region", "social_links", "recorded_at")
 
+# Buckets of the running counts: about a year of days.
+DAY_BUCKETS = 365
 
-def upsert_latest(current: DataFrame | None, updates: DataFrame, key: str = "site_id", order_col: str = "recorded_at") -> DataFrame:
+
+def upsert_latest(current: DataFrame, updates: DataFrame, key: str = "site_id", order_col: str = "recorded_at") -> DataFrame:
     """Merge updates into a current table keyed by ``key``: per key the row with the
     greatest ``order_col`` wins, so a late row older than the stored one changes
     nothing, and re-applying the same updates gives the same table."""
-    rows = updates if current is None else current.unionByName(updates)
-    return latest_per_key(rows, key, order_col)
+    return latest_per_key(current.unionByName(updates), key, order_col)
 
 
 def stream_register_upsert(spark: SparkSession, register_stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
     """Run the register stream into the current-site table; return the table."""
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, ["site_id"], register_stream.select(*CURRENT_COLUMNS).schema)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        prev = table.latest(below=batch_id)
-        table.write(upsert_latest(prev, batch.select(*CURRENT_COLUMNS)), batch_id)
+        table.merge(batch.select(*CURRENT_COLUMNS), upsert_latest, batch_id)
 
     run_until_caught_up(
         register_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
@@ -70,28 +71,23 @@ def stream_link_directory(register_stream: DataFrame, out_path: str, checkpoint:
 def stream_changes_per_day(spark: SparkSession, register_stream: DataFrame, table_root: str, checkpoint: str) -> DataFrame:
     """Register records and distinct sites per UTC day, maintained from a stream.
 
-    Each micro-batch counts its own rows per (day, site) and adds them to a
-    versioned table of running counts, so a row counts in the day it was recorded
-    however late it arrives: nothing is dropped by a watermark and no state store
-    grows. Snapshot ``b`` is always built from the last committed snapshot before
-    ``b``, so a replayed batch is added once. The daily figures are aggregated from
-    that table.
+    Each micro-batch counts its own rows per (day, site) and adds them to a stored
+    table of running counts, so a row counts in the day it was recorded however late it
+    arrives: nothing is dropped by a watermark and no state store grows. The table has a
+    bucket per day or two, so a batch rewrites the days it holds. A replayed batch is
+    added once. The daily figures are aggregated from that table.
     """
-    table = VersionedTable(spark, table_root)
+    table = BucketedTable(spark, table_root, ["day"], "day date, site_id string, records bigint", DAY_BUCKETS)
+
+    def add(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return stored.unionByName(new).groupBy("day", "site_id").agg(F.sum("records").alias("records"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(utc_day("recorded_at").alias("day"), "site_id").agg(
-            F.count(F.lit(1)).alias("records")
-        )
-        prev = table.latest(below=batch_id)
-        if prev is not None:
-            counts = prev.unionByName(counts).groupBy("day", "site_id").agg(F.sum("records").alias("records"))
-        table.write(counts.select("day", "site_id", F.col("records").cast("long").alias("records")), batch_id)
+        per_site = batch.groupBy(utc_day("recorded_at").alias("day"), "site_id")
+        table.merge(per_site.agg(F.count(F.lit(1)).alias("records")), add, batch_id)
 
     run_until_caught_up(register_stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint))
     counts = table.latest()
-    if counts is None:
-        return spark.createDataFrame([], "day date, records bigint, sites bigint")
     return counts.groupBy("day").agg(
         F.sum("records").cast("long").alias("records"), F.count_distinct("site_id").alias("sites")
     )

@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from flowlens import jobs
-from flowlens.plans import audits, charts, clean, flows, reports, sites
+from flowlens.plans import audits, charts, clean, flows, history, reports, sites
 
 CASES = {
     "clean_sections": (jobs.clean_sections, clean.CLEAN_SECTIONS_SQL),
@@ -76,6 +76,8 @@ CASES = {
     "site_register_stream_upsert": (jobs.site_register_stream_upsert, sites.SITE_REGISTER_STREAM_UPSERT_SQL),
     "site_register_as_of": (jobs.site_register_as_of, sites.SITE_REGISTER_AS_OF_SQL),
     "site_version_history": (jobs.site_version_history, sites.SITE_VERSION_HISTORY_SQL),
+    "site_register_history": (jobs.site_register_history, history.SITE_REGISTER_HISTORY_SQL),
+    "sections_as_listed": (jobs.sections_as_listed, history.SECTIONS_AS_LISTED_SQL),
     "net_flow_rank_in_region": (jobs.net_flow_rank_in_region, sites.NET_FLOW_RANK_IN_REGION_SQL),
     "net_flow_forecast": (jobs.net_flow_forecast, flows.NET_FLOW_FORECAST_SQL),
     "corridor_hops_from_focal": (jobs.corridor_hops_from_focal, flows.CORRIDOR_HOPS_FROM_FOCAL_SQL),
