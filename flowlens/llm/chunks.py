@@ -14,7 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 # Texts are worked on in slices of about so many characters, which bounds memory.
 SLICE_CHARS = 1_000_000
 
-# Chunks remembered by one worker, and the longest one worth remembering.
+# Chunks used lately that one worker remembers at least, and the longest one worth it.
 REMEMBERED = 300_000
 REMEMBERED_CHARS = 64
 
@@ -42,14 +42,17 @@ def slices(texts: Iterable[str | None], size: int = SLICE_CHARS) -> Iterator[lis
 
 
 class ChunkMemory:
-    """What ``encode`` gives for each chunk, kept for the chunks seen lately.
+    """What ``encode`` gives for each chunk, kept for the chunks used lately.
 
-    ``encode`` takes a list of chunks and returns one value for each.
+    ``encode`` takes a list of chunks and returns one value for each. When ``remembered``
+    chunks have been used, those not used since the last time that happened are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list]) -> None:
+    def __init__(self, encode: Callable[[list[str]], list], remembered: int = REMEMBERED) -> None:
         self._encode = encode
+        self._remembered = remembered
         self._inner: dict[str, object] = {}
+        self._before: dict[str, object] = {}
 
     def look_up(self, texts: list[str]) -> Iterator[list]:
         """For each text, the values of its chunks in order."""
@@ -57,14 +60,15 @@ class ChunkMemory:
         # The first chunk has no space before it, so it is encoded apart.
         firsts = list({chunks[0] for chunks in cuts})
         first = dict(zip(firsts, self._encode(firsts)))
-        if len(self._inner) > REMEMBERED:
-            self._inner = {}
-        inner = self._inner
-        new = {chunk for chunks in cuts for chunk in chunks[1:] if chunk not in inner}
-        long = {chunk for chunk in new if len(chunk) > REMEMBERED_CHARS}
-        new = list(new)
+        if len(self._inner) > self._remembered:
+            self._inner, self._before = {}, self._inner
+        inner, before = self._inner, self._before
+        missing = {chunk for chunks in cuts for chunk in chunks[1:] if chunk not in inner}
+        inner.update((chunk, before[chunk]) for chunk in missing if chunk in before)
+        new = [chunk for chunk in missing if chunk not in inner]
         inner.update(zip(new, self._encode([" " + chunk for chunk in new])))
         for chunks in cuts:
             yield [first[chunks[0]], *map(inner.__getitem__, chunks[1:])]
-        for chunk in long:
-            del inner[chunk]
+        for chunk in new:
+            if len(chunk) > REMEMBERED_CHARS:
+                del inner[chunk]

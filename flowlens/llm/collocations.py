@@ -6,15 +6,17 @@ all that scoring needs: how often a phrase occurs (the entry of its last word),
 parts do (entries of shorter prefixes), how many words there are (the total of the empty
 prefix), and the most frequent phrase around another one (the largest entry that extends it).
 
-Prefixes grow by one word per pass over the texts. A phrase can only be frequent if the
-phrase without its last word and the one without its first word are, so each pass counts only
-extensions of frequent phrases. Tasks know these from a bitmap of bounded size. Two phrases
-may share a bit of it: that adds counting, and never loses a phrase.
+Most phrases are rare, and their entries would only be moved to be dropped. So phrases are
+first counted by hash, one word longer in each pass over the texts. A phrase can only be frequent if
+the phrase without its last word and the one without its first word are, so each pass counts
+only extensions of frequent phrases. Tasks know these from a bitmap of bounded size. Phrases
+that share a hash or a bit add work, but none is lost, and the counters decide.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +46,7 @@ _BREAKS = b".,;:!?\x0b\x0c\r"
 # Lower case; one mark between pieces, one between words. All bytes concerned are ASCII.
 _PLAIN = bytes.maketrans(_CAPITALS + _BREAKS + b"\t", _CAPITALS.lower() + b"\n" * len(_BREAKS) + b" ")
 
-_STRIPES = "lang string, prefix string, next array<string>, n array<bigint>, bits array<bigint>"
+MapBatches = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def text_slices(rows: Iterable[tuple[str, str]], size: int = SLICE_BYTES) -> Iterator[tuple[str, bytes]]:
@@ -94,85 +96,123 @@ def _has_bit(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
     return (bitmap[slot >> np.uint64(3)] >> (slot & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def stripes(lang: str, plain: bytes, frequent: list[np.ndarray]) -> pa.RecordBatch | None:
-    """Next-word counters of all prefixes of ``len(frequent)`` words in a plain text.
+class Phrases(NamedTuple):
+    """Distinct phrases of one length in a text: where each starts first, how often it occurs,
+    which shorter phrase its words but the last make, and a hash."""
 
-    ``frequent`` holds one bitmap for each shorter length. The counter of the empty prefix
-    has an entry without a word: the number of all words.
+    length: int
+    first: np.ndarray
+    counts: np.ndarray
+    prefix: np.ndarray
+    bits: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> Phrases:
+        return Phrases(self.length, *(column[chosen] for column in self[1:]))
+
+
+def phrases_by_length(
+    lang: str, words: pa.DictionaryArray, piece: np.ndarray, frequent: list[np.ndarray]
+) -> Iterator[Phrases]:
+    """Phrases of one word, of two words and so on, while all shorter parts may be frequent.
+
+    ``frequent`` holds a bitmap of frequent phrases for each length but the last.
     """
     import xxhash
 
-    encoded, piece = split_words(plain)
-    code, vocabulary = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-    if not len(code):
-        return None
-    seed = xxhash.xxh3_64_intdigest(lang.encode())
-    word_bits = np.fromiter(
-        (xxhash.xxh3_64_intdigest(word, seed) for word in vocabulary.cast(pa.large_binary()).to_pylist()),
-        np.uint64,
-        len(vocabulary),
-    )
+    code, vocabulary = words.indices.to_numpy().astype(np.int64), words.dictionary
     n = len(code)
-    # Phrases are numbered; phrase k starts first at ``first[k]``.
-    phrase_at, bits = code, word_bits
-    first = np.empty(len(vocabulary), np.int64)
+    seed = xxhash.xxh3_64_intdigest(lang.encode())
+    distinct = vocabulary.cast(pa.large_binary()).to_pylist()
+    word_bits = np.fromiter((xxhash.xxh3_64_intdigest(w, seed) for w in distinct), np.uint64, len(distinct))
+    first = np.empty(len(distinct), np.int64)
     first[code[::-1]] = np.arange(n)[::-1]
-    counts = np.bincount(code, minlength=len(vocabulary))
-    prefix = np.zeros(len(vocabulary), np.int64)
+    found = Phrases(1, first, np.bincount(code, minlength=len(distinct)), np.zeros(len(distinct), np.int64), word_bits)
+    yield found
+    # The number of the phrase that starts at each word, or -1.
+    phrase_at = code
     for length, bitmap in enumerate(frequent, start=2):
-        known = np.append(_has_bit(bitmap, bits), False)
+        known = np.append(_has_bit(bitmap, found.bits), False)
         phrase_at = np.where(known[phrase_at], phrase_at, -1)
         whole, rest = phrase_at[: n - length + 1], phrase_at[1 : n - length + 2]
         at = np.flatnonzero((whole >= 0) & (rest >= 0) & (piece[: n - length + 1] == piece[length - 1 :]))
         if not len(at):
-            return None
+            return
         pairs, where, inverse, counts = np.unique(
-            whole[at] * len(bits) + rest[at], return_index=True, return_inverse=True, return_counts=True
+            whole[at] * len(found.bits) + rest[at], return_index=True, return_inverse=True, return_counts=True
         )
-        prefix, first = pairs // len(bits), at[where]
-        bits = _mix(bits[prefix], word_bits[code[first + length - 1]])
+        prefix, first = pairs // len(found.bits), at[where]
+        bits = _mix(found.bits[prefix], word_bits[code[first + length - 1]])
+        found = Phrases(length, first, counts, prefix, bits)
+        yield found
         phrase_at = np.full(n, -1)
         phrase_at[at] = inverse
 
-    n_before = len(frequent)
-    edges = np.flatnonzero(np.diff(prefix, prepend=-1))
-    following = vocabulary.take(pa.array(code[first + n_before]))
-    if n_before:
-        parts = [vocabulary.take(pa.array(code[first[edges] + k])) for k in range(n_before)]
-        prefixes = pc.binary_join_element_wise(*parts, pa.scalar(" ", pa.large_string()))
-    else:
-        prefixes = pa.array([""])
-        following = pa.concat_arrays([following, pa.nulls(1, following.type)])
-        counts, bits = np.append(counts, n), np.append(bits, np.uint64(0))
-    offsets = pa.array(np.append(edges, len(counts)), pa.int32())
-    columns = {
-        "lang": pa.array([lang] * len(edges)),
-        "prefix": prefixes.cast(pa.string()),
-        "next": pa.ListArray.from_arrays(offsets, following.cast(pa.string())),
-        "n": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
-        "bits": pa.ListArray.from_arrays(offsets, pa.array(bits.view(np.int64))),
-    }
-    return pa.RecordBatch.from_pydict(columns)
-
-
-def _stripe_builder(frequent: list[np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.DictionaryArray, np.ndarray]]:
+    texts = ((lang.as_py(), text.as_py()) for batch in batches for lang, text in zip(batch["lang"], batch["text"]))
+    for lang, plain in text_slices(texts):
+        words, piece = split_words(plain)
+        if len(words):
+            yield lang, words, piece
+
+
+def _hash_counter(length: int, frequent: list[np.ndarray]) -> MapBatches:
+    """Counts the phrases of one length by their hash."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lang, words, piece in _rows(batches):
+            for found in phrases_by_length(lang, words, piece, frequent):
+                if found.length == length:
+                    yield pa.record_batch({"bits": found.bits.view(np.int64), "n": found.counts.astype(np.int64)})
+
+    return count
+
+
+def _stripe_builder(frequent: list[np.ndarray]) -> MapBatches:
+    """Builds next-word counters of all prefixes, for phrases that may be frequent.
+
+    The counter of the empty prefix has an entry without a word: the number of all words.
+    """
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = ((lang.as_py(), text.as_py()) for batch in batches for lang, text in zip(batch["lang"], batch["text"]))
-        for lang, plain in text_slices(rows):
-            counted = stripes(lang, plain, frequent)
-            if counted is not None:
-                yield counted
+        for lang, words, piece in _rows(batches):
+            yield _stripes(lang, pa.array([""]), [0, 1], pa.array([None], pa.string()), np.array([len(words)]))
+            for found, bitmap in zip(phrases_by_length(lang, words, piece, frequent[:-1]), frequent):
+                found = found.take(_has_bit(bitmap, found.bits))
+                if not len(found.first):
+                    break
+                edges = np.flatnonzero(np.diff(found.prefix, prepend=-1))
+                before = [_words_at(words, found.first[edges] + k) for k in range(found.length - 1)]
+                prefixes = pc.binary_join_element_wise(*before, " ") if before else pa.array([""])
+                following = _words_at(words, found.first + found.length - 1)
+                yield _stripes(lang, prefixes, np.append(edges, len(following)), following, found.counts)
 
     return build
 
 
-def _bitmap(phrases: DataFrame) -> np.ndarray:
-    """Bitmap of stored phrases, of at most ``MOST_BITS`` bits however many there are."""
-    wanted = max(FEWEST_BITS, min(MOST_BITS, phrases.count() * BITS_PER_PHRASE))
+def _words_at(words: pa.DictionaryArray, at: np.ndarray) -> pa.Array:
+    return words.dictionary.take(words.indices.take(pa.array(at))).cast(pa.string())
+
+
+def _stripes(lang: str, prefixes: pa.Array, edges: Iterable[int], following: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+    offsets = pa.array(edges, pa.int32())
+    return pa.record_batch(
+        {
+            "lang": pa.array([lang] * len(prefixes)),
+            "prefix": prefixes,
+            "next": pa.ListArray.from_arrays(offsets, following),
+            "n": pa.ListArray.from_arrays(offsets, pa.array(counts, pa.int64())),
+        }
+    )
+
+
+def _bitmap(hashes: DataFrame) -> np.ndarray:
+    """Bitmap of stored hashes, of at most ``MOST_BITS`` bits however many there are."""
+    wanted = max(FEWEST_BITS, min(MOST_BITS, hashes.count() * BITS_PER_PHRASE))
     size = 1 << (wanted - 1).bit_length()
     slot = F.col("bits").bitwiseAND(size - 1) + 1
     parts = (
-        phrases.groupBy(F.bitmap_bucket_number(slot).alias("part"))
+        hashes.groupBy(F.bitmap_bucket_number(slot).alias("part"))
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bitmap"))
         .collect()
     )
@@ -194,28 +234,24 @@ def frequent_phrases(docs: DataFrame, min_count: int = MIN_COUNT, longest: int =
         F.coalesce("text", F.lit("")).alias("text"),
     )
     frequent: list[np.ndarray] = []
-    levels = []
     for length in range(1, longest + 1):
-        counters = texts.mapInArrow(_stripe_builder(frequent), _STRIPES)
-        # Merging entry by entry spreads a common prefix with very many next words over tasks.
-        merged = (
-            counters.select("lang", "prefix", F.inline(F.arrays_zip("next", "n", "bits")))
-            .groupBy("lang", "prefix", "next")
-            .agg(F.sum("n").alias("n"), F.max("bits").alias("bits"))
-            .filter((F.col("n") >= min_count) | F.col("next").isNull())
-        )
-        phrase = F.col("next") if length == 1 else F.concat_ws(" ", "prefix", "next")
-        n_words = F.when(F.col("next").isNull(), 0).otherwise(length)
-        level = write_and_read(
-            merged.select("lang", phrase.alias("phrase"), n_words.alias("n_words"), "n", "bits"), f"{path}/{length}"
-        )
-        levels.append(level.drop("bits"))
-        if length < longest:
-            frequent.append(_bitmap(level.filter("n_words > 0")))
-    found = levels[0]
-    for level in levels[1:]:
-        found = found.union(level)
-    return found
+        hashes = texts.mapInArrow(_hash_counter(length, frequent), "bits bigint, n bigint")
+        often = hashes.groupBy("bits").agg(F.sum("n").alias("n")).filter(F.col("n") >= min_count)
+        frequent.append(_bitmap(write_and_read(often.select("bits"), f"{path}/hashes-{length}")))
+    counters = texts.mapInArrow(
+        _stripe_builder(frequent), "lang string, prefix string, next array<string>, n array<bigint>"
+    )
+    # Merging entry by entry spreads a common prefix with very many next words over tasks.
+    merged = (
+        counters.select("lang", "prefix", F.inline(F.arrays_zip("next", "n")))
+        .groupBy("lang", "prefix", "next")
+        .agg(F.sum("n").alias("n"))
+        .filter((F.col("n") >= min_count) | F.col("next").isNull())
+    )
+    phrase = F.when(F.col("prefix") == "", F.col("next")).otherwise(F.concat_ws(" ", "prefix", "next"))
+    n_words = F.coalesce(F.size(F.split("phrase", " ")), F.lit(0))
+    found = merged.select("lang", phrase.alias("phrase"), "n").withColumn("n_words", F.greatest(n_words, F.lit(0)))
+    return write_and_read(found, f"{path}/phrases")
 
 
 def _weakest_cuts(candidates: DataFrame, known: DataFrame) -> DataFrame:

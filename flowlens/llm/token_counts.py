@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from flowlens.llm.chunks import ChunkMemory, slices
 from flowlens.llm.tables import read_table
 
+# Chunks whose lengths a worker remembers: these take little room.
+REMEMBERED = 800_000
+
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 
@@ -40,7 +43,7 @@ def load_tokenizer(path: str):
 def _lengths(path: str) -> ChunkMemory:
     tokenizer = load_tokenizer(path)
     return ChunkMemory(
-        lambda chunks: [len(e.ids) for e in tokenizer.encode_batch(chunks, add_special_tokens=False)]
+        lambda chunks: [len(e.ids) for e in tokenizer.encode_batch(chunks, add_special_tokens=False)], REMEMBERED
     )
 
 
