@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import order_columns
-from flowlens.plans import audits, charts, clean, flows, history, reports, sites, territories
+from flowlens.plans import audits, charts, clean, corridors, flows, history, reports, sites, territories
 from flowlens.schemas import SITE_REGISTER
 from flowlens.session import new_run_dir, use_checkpoint_dir
 from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD, RAW_TABLES
@@ -486,6 +486,30 @@ def sites_flow_correlation(spark, data_dir):
     return territories.sites_flow_correlation(territory_profile(spark, data_dir))
 
 
+def decade_flow_estimates(spark, data_dir, out_dir=None):
+    """People who moved between any two territories in each decade, written as a table."""
+    panel = territories.migration_panel(_stock(spark, data_dir))
+    return _written(spark, corridors.decade_flow_estimates(panel), "decade_flow_estimates", out_dir)
+
+
+def territory_importance(spark, data_dir, follow=0.85, period=DEFAULT_PERIOD):
+    """The hubs of world migration: where a traveller along the corridors spends the time."""
+    panel = territories.migration_panel(_stock(spark, data_dir))
+    return corridors.territory_importance(panel, new_run_dir(spark, "territory_importance"), follow, period)
+
+
+def corridor_gravity_model(spark, data_dir, focal=DEFAULT_FOCAL, out_dir=None):
+    """What explains the stock of a corridor: one row per term of a gravity model. Each
+    corridor's stock is written beside the expected one."""
+    root = _run_dir(spark, "corridor_gravity_model", out_dir)
+    panel = territories.migration_panel(_stock(spark, data_dir))
+    rows = write_table(corridors.gravity_corridors(panel, territory_profile(spark, data_dir, focal), focal), f"{root}/terms")
+    fitted = corridors.fit_gravity(rows)
+    expected = corridors.expected_stock(fitted[0]) if fitted else F.lit(None).cast("double")
+    write_table(rows.select("origin_code", "dest_code", "stock", expected.alias("expected")), f"{root}/corridors")
+    return corridors.gravity_table(spark, fitted)
+
+
 # ---------------------------------------------------------------------------
 # Whole runs: export and restartable report builds.
 
