@@ -27,7 +27,10 @@ _HIDDEN = re.compile(
     r"<(?:(!--)|(script|style|noscript|template|title|textarea|select|button|svg|iframe|object)(?=[\s/>]))", re.IGNORECASE
 )
 _RAW = frozenset(("!--", "script", "style", "textarea", "title"))
-_TAG = re.compile(r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?][^>]*>""")
+# Only after an equals sign does a quote open a value; others are ordinary characters.
+_TAG = re.compile(
+    r"""<(/?)([a-zA-Z][\w:-]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>|<[!?][^>]*>"""
+)
 
 # Tags inside running text; every other tag ends a block.
 INLINE = frozenset(
@@ -37,27 +40,26 @@ INLINE = frozenset(
 # Tags that hold blocks, with what they say about them.
 CONTAINERS = frozenset("article aside body center details dialog div dl fieldset figure footer form header li main menu nav ol section table td ul".split())
 MAIN_TAGS = frozenset(("article", "main"))
-SIDE_TAGS = frozenset("aside dialog footer form header menu nav".split())
+SIDE_TAGS = frozenset("aside dialog footer header menu nav".split())
 # Names in a class, id or role that mark a side block: one of these words, alone or with words
 # that only say what kind of part it is. Names such as no-sidebar, has-comments or entry-header
 # describe the layout or the text itself.
 _SIDE_WORD = (
     r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
     r"nav|navbar|navigation|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|"
-    r"social|sponsor\w*|subscribe|toolbar|widget)"
+    r"social|sponsor\w*|subscribe|toolbar)"
 )
 _SIDE_NAMES = re.compile(
-    rf"(?<!\S)(?:site[_-]+)?{_SIDE_WORD}(?:[_-]+(?:{_SIDE_WORD}|area|bar|box|buttons?|form|items?|links?|list|slot|unit|\d+))*(?!\S)",
+    rf"(?<!\S)(?:site[_-]+)?{_SIDE_WORD}(?:[_-]+(?:{_SIDE_WORD}|area|bar|box|buttons?|form|items?|links?|list|slot|unit|\d+))*(?!\S)"
+    # Comments and adverts may say whose or where they are, as in reader-comments.
+    r"|(?<!\S)(?!(?:allows?|has|hides?|no|shows?|with|without)[_-])(?:[a-z0-9]+[_-]+)+(?:ads?|advert\w*|comments?)(?!\S)",
     re.IGNORECASE,
 )
+# What often surrounds a whole page: a side block only while it holds less than half of all
+# words, and never for an article inside it.
+_WRAPPER_NAME = re.compile(r"(?<!\S)widget(?!\S)", re.IGNORECASE)
 # Tags whose names say nothing: they hold the text of the page, whatever else it has.
 _TEXT_HOLDERS = MAIN_TAGS | {"body"}
-_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|masthead|menu|modal|"
-    r"nav\w*|newsletter|notices?|pagination|popup|promo\w*|related|repl(?:y|ies)|respond|share|sharing|sidebar|social|"
-    r"sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
-)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 
 FEATURES = (
@@ -109,6 +111,14 @@ LABELLED_BLOCKS = """
 40 0.0   0 0.0   0 0.0  0 0  1   only paragraph
 60 0.0  50 0.0   3 1.0  0 0  1   last paragraph, a list of links follows
 70 0.0  40 0.0   4 1.0  0 1  1   the same in an article
+12 0.0   0 0.0  10 0.0  0 0  1   first of a few short paragraphs
+10 0.0  12 0.0   9 0.0  0 0  1   short paragraph between others
+ 9 0.0  10 0.0   0 0.0  0 0  1   last of a few short paragraphs
+15 0.0   0 0.0  14 0.0  0 0  1   first of a few short paragraphs
+14 0.0  15 0.0  11 0.0  0 0  1   short paragraph between others
+11 0.0  14 0.0   0 0.0  0 0  1   last of a few short paragraphs
+ 7 0.0   9 0.0   0 0.0  0 0  1   last of a few short paragraphs
+ 6 0.0   8 0.0   0 0.0  0 0  1   last of a few short paragraphs
  7 0.0  70 0.0   3 0.0  0 0  0   line below the text
  6 0.0  90 0.0   4 0.0  0 0  0   line below a long text
  5 0.0  95 0.0   0 0.0  0 0  0   last line below a long text
@@ -170,7 +180,10 @@ def text_blocks(page: str) -> list[Block]:
     """Text blocks of a page in order, with references decoded and white space folded."""
     page = without_hidden(page)
     blocks: list[Block] = []
-    open_tags: list[tuple[str, bool, bool]] = []  # name, inside a side block, inside main text
+    # Name, inside a side block, inside main text, and the wrappers around.
+    open_tags: list[tuple[str, bool, bool, tuple[int, ...]]] = []
+    wrapped_words: list[int] = []
+    wrappers_of: list[tuple[int, ...]] = []
     parts: list[str] = []
     link_words, in_link, at = 0, False, 0
 
@@ -178,8 +191,11 @@ def text_blocks(page: str) -> list[Block]:
         nonlocal link_words, parts
         words = "".join(parts).split()
         if words:
-            _, side, main = open_tags[-1] if open_tags else ("", False, False)
+            _, side, main, wrappers = open_tags[-1] if open_tags else ("", False, False, ())
             blocks.append(Block(" ".join(words), len(words), min(link_words, len(words)), side, main))
+            wrappers_of.append(wrappers)
+            for wrapper in wrappers:
+                wrapped_words[wrapper] += len(words)
         parts, link_words = [], 0
 
     def add(raw: str) -> None:
@@ -206,18 +222,26 @@ def text_blocks(page: str) -> list[Block]:
         if name not in CONTAINERS:
             continue
         if closing:
-            if any(own == name for own, _, _ in open_tags):
+            if any(own == name for own, *_ in open_tags):
                 while open_tags.pop()[0] != name:
                     pass
         elif not attributes.endswith("/"):
-            _, side, main = open_tags[-1] if open_tags else ("", False, False)
+            _, side, main, wrappers = open_tags[-1] if open_tags else ("", False, False, ())
             names = " ".join(filter(None, (part for found in _NAMES.findall(attributes) for part in found)))
+            if name in MAIN_TAGS:
+                wrappers = ()
             # The header of an article holds its headline.
-            if name not in _TEXT_HOLDERS and not (main and name == "header"):
+            elif name not in _TEXT_HOLDERS and not (main and name == "header"):
                 side = side or name in SIDE_TAGS or bool(_SIDE_NAMES.search(names))
-            open_tags.append((name, side, main or name in MAIN_TAGS))
+                if name == "form" or _WRAPPER_NAME.search(names):
+                    wrappers = (*wrappers, len(wrapped_words))
+                    wrapped_words.append(0)
+            open_tags.append((name, side, main or name in MAIN_TAGS, wrappers))
     add(page[at:])
     end_block()
+    half = sum(block.words for block in blocks) / 2
+    for block, wrappers in zip(blocks, wrappers_of):
+        block.in_side = block.in_side or any(wrapped_words[wrapper] < half for wrapper in wrappers)
     return blocks
 
 
@@ -285,7 +309,10 @@ def main_text_of(page: str | None, tree: Split) -> str:
 
 
 def extract_main_text(page: Column | str, table: str = LABELLED_BLOCKS) -> Column:
-    """Main text of an HTML column; empty where the page is missing or has none."""
+    """Main text of an HTML column; empty where the page is missing or has none.
+
+    Each row is read by itself, so repeated pages give the same text and an empty table no rows.
+    """
 
     @F.arrow_udf("string")
     def extract(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:

@@ -120,6 +120,32 @@ def test_names_of_the_layout_do_not_hide_text(page, text):
     assert main_text.main_text_of(page, main_text.train_tree()) == text
 
 
+SHORT = "<p>This page says only a few words about one thing.</p><p>Then it says a few words more about it.</p><p>It ends with a third short paragraph.</p>"
+
+
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        (f"<body><form id=f><article>{PARAGRAPHS}</article></form></body>", PARAGRAPH_TEXT),
+        (f"<body><form id=f><div>{PARAGRAPHS}</div><form><p>Your name and address</p></form></form></body>", PARAGRAPH_TEXT),
+        (f'<div class="widget"><article>{PARAGRAPHS}</article></div>', PARAGRAPH_TEXT),
+        (f'<div class="widget">{PARAGRAPHS}</div>', PARAGRAPH_TEXT),
+        (f"<article><p title=it's>one</p>{PARAGRAPHS}<p>it's</p></article>", f"one\n{PARAGRAPH_TEXT}\nit's"),
+        (f"""<article><p class="a"">one</p><p data-x = 'a>b'>two</p>{PARAGRAPHS}</article>""", f"one\ntwo\n{PARAGRAPH_TEXT}"),
+        (f'<article>{PARAGRAPHS}<div class="reader-comments">{PARAGRAPHS}</div></article>', PARAGRAPH_TEXT),
+        (f'<article>{PARAGRAPHS}<div id="user-comments">{PARAGRAPHS}</div><div class=article-ad>Buy this now.</div></article>', PARAGRAPH_TEXT),
+        (f"<body>{SHORT}</body>", SHORT[3:-4].replace("</p><p>", "\n")),
+    ],
+)
+def test_wrappers_and_stray_quotes_hide_no_text(page, text):
+    assert main_text.main_text_of(page, main_text.train_tree()) == text
+
+
+def test_empty_table_of_pages(spark):
+    pages = spark.createDataFrame([], "page_id bigint, html string")
+    assert pages.select(main_text.extract_main_text("html")).collect() == []
+
+
 @pytest.mark.parametrize(
     "before",
     [
