@@ -3,7 +3,7 @@
 Alternates two steps until nothing changes: every node links its larger neighbours, then
 its smaller ones, to the smallest node it knows. Edges of a component end as a star around
 its smallest node. A node with very many neighbours is no burden: minima are pre-aggregated
-before the shuffle and adaptive execution splits its join partition.
+before the shuffle, and neighbours meet their node's minimum in groups, in different tasks.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ from flowlens.llm.tables import write_and_read
 from flowlens.session import new_run_dir
 
 
+# Groups that the neighbours of each node are dealt over.
+GROUPS = 16
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Component of every node that has an edge, as columns node and component.
 
@@ -39,15 +43,21 @@ def _larger_first(edges: DataFrame) -> DataFrame:
     return edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
 
 
+def _with_lowest(edges: DataFrame, lowest: DataFrame) -> DataFrame:
+    """Edges with the smallest node that their first node knows."""
+    dealt = edges.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(GROUPS)).cast("int"))
+    return dealt.join(lowest.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(GROUPS - 1)))), ["a", "part"])
+
+
 def _link_larger(edges: DataFrame) -> DataFrame:
     """Every node links its larger neighbours to the smallest node among itself and them all."""
     both = edges.union(edges.select("b", "a"))
     lowest = both.groupBy("a").agg(F.min(F.least("a", "b")).alias("low"))
-    return both.filter("b > a").join(lowest, "a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
+    return _with_lowest(both.filter("b > a"), lowest).select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
 
 
 def _link_smaller(edges: DataFrame) -> DataFrame:
     """Every node links itself and its smaller neighbours to the smallest of them."""
     lowest = edges.groupBy("a").agg(F.min("b").alias("low"))
-    moved = edges.join(lowest, "a").filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+    moved = _with_lowest(edges, lowest).filter("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
     return moved.union(lowest).distinct()
