@@ -18,7 +18,7 @@ from flowlens.llm.tables import read_table, small_side, write_and_read
 from flowlens.session import new_run_dir
 
 # Runs merged into one per round.
-FAN_IN = 32
+FAN_IN = 4
 
 # A text is identified by its SHA-256 digest, verified by its length and by a second,
 # unrelated hash.
@@ -110,13 +110,11 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
 def drop_marked(docs: DataFrame, dropped: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """Rows of ``docs`` whose id and text hash are not in ``dropped``, a stored table."""
-    left = docs.alias("left_docs")
-    return left.join(
-        small_side(dropped, 24),
-        F.col(f"left_docs.{id_col}").eqNullSafe(F.col("dropped_id"))
-        & (F.xxhash64(F.coalesce(F.col(f"left_docs.{text_col}"), F.lit(""))) == F.col("dropped_check")),
-        "left_anti",
-    )
+    # Packed, the table's own columns cannot clash with those of ``dropped``.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("whole"))
+    text = F.coalesce(F.col(f"whole.`{text_col}`"), F.lit(""))
+    same = F.col(f"whole.`{id_col}`").eqNullSafe(F.col("dropped_id")) & (F.xxhash64(text) == F.col("dropped_check"))
+    return whole.join(small_side(dropped, 24), same, "left_anti").select("whole.*")
 
 
 def one_row_per_text(docs: DataFrame, text_col: str) -> DataFrame:

@@ -52,3 +52,12 @@ def test_report_equals_its_sql(spark, sf0001):
     db = duckdb.connect()
     db.execute(f"CREATE VIEW documents AS FROM read_parquet('{sf0001}/documents.parquet')")
     assert got == sorted(db.execute(exact_dedup.EXACT_DUPLICATES_SQL).fetchall(), key=repr)
+
+
+def test_columns_named_like_the_operators_own(spark):
+    docs = documents(spark, ["a", "a", "b", None, ""])
+    for name in ("dropped_id", "dropped_check", "whole"):
+        docs = docs.withColumn(name, docs["doc_id"])
+    kept = exact_dedup.drop_exact_duplicates(docs)
+    assert kept.columns == docs.columns
+    assert sorted((row.doc_id, row.dropped_id) for row in kept.collect()) == [(1, 1), (2, 2), (4, 4)]
