@@ -15,7 +15,7 @@ from collections.abc import Callable, Iterable, Iterator
 SLICE_CHARS = 1_000_000
 
 # Chunks used lately that one worker remembers at least, and the longest one worth it.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 REMEMBERED_CHARS = 64
 
 # A space next to other white space is no safe place to cut.
