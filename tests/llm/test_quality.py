@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,6 +79,31 @@ def test_held_out_accuracy(spark, data_root, report, label):
     rows = held_out(spark, report, f"{data_root}/sf0.1", label)
     assert rows.score.between(0, 1).all()
     assert (rows.predicted == rows[label]).mean() > 0.95
+    assert rows.predicted[rows[label] == 1].mean() > 0.6
+    assert rows[label][rows.predicted == 1].mean() > 0.9
+
+
+def test_letters_give_kneser_ney_estimates():
+    # Invented words with how often each class holds them.
+    words = {"toxin": (0, 5), "toxic": (1, 3), "topic": (6, 0), "atoxictoxic": (0, 2), "pictures": (4, 1)}
+    counts = {}
+    for word, own in words.items():
+        for sequence in toxicity.letter_sequences(word):
+            counts[sequence] = np.add(counts.get(sequence, (0, 0)), own)
+    toxic_contexts = {s[:-1] for s, n in counts.items() if n[1]}
+    rows = [(s, s[:-1], *n, 0, 0) for s, n in counts.items() if s[:-1] in toxic_contexts]
+    follows = {s[-3:]: 1 for s in counts} | {s[-3:-1]: 4 for s in counts}
+    model = toxicity.fit_letters(pd.DataFrame(rows, columns=["sequence", "context", *toxicity.CLASSES]), follows)
+
+    def log_chance(sequence, kind):
+        same = [n[kind] for s, n in counts.items() if s[:-1] == sequence[:-1]]
+        own, total = counts.get(sequence, (0, 0))[kind], sum(same)
+        back = toxicity.DISCOUNT * sum(n > 0 for n in same) / total if total else 1
+        return np.log(max(own - toxicity.DISCOUNT, 0) / max(total, 1) + back / 4)
+
+    for word in [*words, "toxins", "tonic", "picture", "untoxictoxic", "zzz"]:
+        known = [s for s in toxicity.letter_sequences(word) if s[:-1] in toxic_contexts]
+        assert model.word_ratio(word) == pytest.approx(sum(log_chance(s, 1) - log_chance(s, 0) for s in known))
 
 
 def test_a_phrase_of_ordinary_words_is_evidence(spark):
