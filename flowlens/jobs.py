@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from flowlens.operators.profile import table_profile
 from flowlens.operators.relational import order_columns
-from flowlens.plans import audits, charts, clean, corridors, flows, history, reports, sites, territories
+from flowlens.plans import audits, charts, clean, corridors, flows, history, names, reports, sites, territories
 from flowlens.schemas import SITE_REGISTER
 from flowlens.session import new_run_dir, use_checkpoint_dir
 from flowlens.settings import DEFAULT_FOCAL, DEFAULT_PERIOD, RAW_TABLES
@@ -510,6 +510,17 @@ def corridor_gravity_model(spark, data_dir, focal=DEFAULT_FOCAL, out_dir=None):
     return corridors.gravity_table(spark, fitted)
 
 
+def territory_codes_filled(spark, data_dir, out_dir=None):
+    """Names recorded without a territory code and the code found for each. The register and
+    the migration stock are written with those codes filled in."""
+    root = _run_dir(spark, "territory_codes_filled", out_dir)
+    register, stock = _register(spark, data_dir), _stock(spark, data_dir)
+    found = write_table(names.codes_by_name(register, stock), f"{root}/names")
+    write_table(names.fill_codes(register, found, names.REGISTER_NAMES), f"{root}/site_register")
+    write_table(names.fill_codes(stock, found, names.STOCK_NAMES), f"{root}/migration_stock")
+    return found
+
+
 # ---------------------------------------------------------------------------
 # Whole runs: export and restartable report builds.
 
