@@ -123,6 +123,26 @@ def test_a_phrase_of_ordinary_words_is_evidence(spark):
     assert len(rows) > 50 and ((rows.s >= toxicity.TOXIC_SCORE) == (rows.doc_id % 2 == 1)).mean() > 0.95
 
 
+def test_every_labelled_text_is_learned_from(spark):
+    # Invented texts: the toxic word stands in few of very many, late in the order of their hashes.
+    ids = spark.range(13_500).withColumnRenamed("id", "doc_id").filter(~labelled.is_held_out("doc_id"))
+    late = {row.doc_id for row in ids.orderBy(F.xxhash64("doc_id").desc()).limit(40).collect()}
+    rows = [(i, "green zorblaqux boat" if i in late else "green paper boat", int(i in late)) for i in range(13_500)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, toxic int")
+    model = toxicity.fit_toxicity(docs.select("doc_id", "text"), docs.select("doc_id", "toxic"))
+    toxic, ordinary = model.scores(["green zorblaqux boat", "green paper boat"])
+    assert toxic > 0.5 > ordinary
+
+
+def test_words_are_found_at_their_places():
+    words = toxicity.Words.of(["The cat, the 2 cats!", None, "...", "Ça_va Ⅷ"])
+    known = words.known.to_pylist()
+    assert [known[at] for at in words.at] == ["", "the", "cat", "the", "cats", "", "", "", "ça", "va", "ⅷ"]
+    assert words.sizes.tolist() == [5, 1, 1, 4]
+    at, pair = toxicity.PairFinder([("va", "x"), ("the", "cats"), ("cats", ""), ("", "ça")]).find(words)
+    assert list(zip(at.tolist(), pair.tolist())) == [(4, 1), (5, 2), (8, 3)]
+
+
 def test_models_without_labels_or_texts(spark):
     docs = documents(spark, ODD_TEXTS)
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
