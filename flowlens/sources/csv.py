@@ -22,6 +22,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flowlens.settings import NULL_TOKENS
 from flowlens.sources.outputs import write_table
 
+# Rows of one written file at most. One task reads a whole file, as records may hold line breaks.
+ROWS_PER_FILE = 500_000
+
 _CORRUPT = "_corrupt_record"
 
 
@@ -173,7 +176,8 @@ def csv_read_back(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def csv_sink(df: DataFrame, path: str) -> None:
     """Write a header-first CSV folder: values unchanged (no trimming), quotes doubled
-    inside quoted fields, NULL as an empty field, no row index."""
+    inside quoted fields, NULL as an empty field, no row index. Rows keep their order by
+    file name; no file has more than ``ROWS_PER_FILE``."""
     (
         df.write
         .option("header", True)
@@ -183,5 +187,6 @@ def csv_sink(df: DataFrame, path: str) -> None:
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", ROWS_PER_FILE)
         .csv(path)
     )

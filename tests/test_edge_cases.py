@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -214,3 +215,13 @@ def test_empty_text_survives_an_export(spark, scratch):
     df = spark.createDataFrame([("", None), ("a", "")], "x string, y string")
     csv_sink(df, f"{scratch}/out")
     assert bag(csv_read_back(spark, f"{scratch}/out", df.schema)) == bag(df)
+
+
+def test_csv_files_hold_few_rows_and_keep_their_order(spark, scratch, monkeypatch):
+    monkeypatch.setattr("flowlens.sources.csv.ROWS_PER_FILE", 10)
+    df = spark.range(95).coalesce(1)
+    csv_sink(df, f"{scratch}/out")
+    files = [path.read_text().split() for path in sorted(Path(f"{scratch}/out").glob("*.csv"))]
+    assert max(map(len, files)) == 11 and {lines[0] for lines in files} == {"id"}
+    assert [int(line) for lines in files for line in lines[1:]] == list(range(95))
+    assert bag(csv_read_back(spark, f"{scratch}/out", df.schema)) == bag(df)
