@@ -182,3 +182,29 @@ def test_pairs_are_scored_by_the_sum_of_squares():
             table[ids[i], 1:] @ table[ids[j], 1:] * values[i] * values[j] for i in range(len(ids)) for j in range(i)
         )
         assert odds == pytest.approx(table[ids, 0] @ values + pairs, abs=1e-4)
+
+
+def test_expressions_are_counted_by_text_without_python_objects_for_each():
+    texts = ["a b a b c", "b c", None, "a b", "c"]
+    found = {}
+    for context, word, n in toxicity.expressions(toxicity.Words.of(texts)):
+        found.update(zip(zip(context.to_pylist(), word.to_pylist()), n.tolist()))
+    expected = Counter()
+    for text in texts:
+        words = ["", *(text or "").split()]
+        expected.update({(" ".join(words[at : end - 1]), words[end - 1]) for end in range(2, len(words) + 1) for at in (end - 2, end - 3) if at >= 0})
+    assert found == expected
+
+
+def test_the_longest_known_expression_is_evidence():
+    none = toxicity.KeyTable(np.zeros(0, np.uint64), np.zeros(0))
+    model = toxicity.ToxicityModel(none, none, np.zeros(4), {"b c": 5.0, "a b c": 3.0, "x b c": 1.0, " c": 4.0})
+    words = toxicity.Words.of(["a b c", "d b c", "x b c", "c b"])
+    assert model.phrase_evidence(words).tolist() == [0, 0, 0, 1, 0, 0, 0, 3, 0, 0, 0, 0, 0, 2, 0]
+
+
+def test_common_contexts_are_all_that_is_gathered_of_toxic_texts(spark):
+    # Invented texts: every toxic one has words of its own beside the common ones.
+    rows = [(f"bad word w{chr(97 + i)}q", 1) for i in range(20)] + [("good word", 0)]
+    letters, phrases, least = toxicity.toxic_contexts(spark.createDataFrame(rows, "text string, label int"))
+    assert phrases == ["", " bad", "bad"] and least == 2 and "   bad" not in phrases and " " * 6 in letters
