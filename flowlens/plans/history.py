@@ -43,8 +43,7 @@ def _with_new_rows(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     """The marked rows of all sites of both tables. Of rows that share site and time, the
     greatest by the remaining columns counts, whichever came first."""
     rows = stored.select(SITE_REGISTER.fieldNames()).unionByName(delivered.select(SITE_REGISTER.fieldNames()))
-    once = rows.groupBy("site_id", "recorded_at").agg(F.max(F.struct(*DESCRIPTION)).alias("_row"))
-    return mark_versions(once.select("site_id", "_row.*", "recorded_at"), "site_id", "recorded_at", DESCRIPTION)
+    return mark_versions(rows, "site_id", "recorded_at", DESCRIPTION)
 
 
 def merge_into_history(table: BucketedTable, delivered: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from flowlens import jobs
+from flowlens.operators import intervals
 from flowlens.plans.history import DESCRIPTION, HISTORY_SCHEMA, merge_into_history, sections_as_listed
 from flowlens.plans.territories import migration_panel
 from flowlens.schemas import MIGRATION_STOCK, SITE_REGISTER, SITE_SECTIONS
@@ -80,6 +81,22 @@ def test_sections_take_the_version_of_their_time(spark, scratch):
     assert got == [("S1", *row) for row in s1] + [("S2", 4, None, None), ("S9", 10, None, None)]
 
 
+@pytest.mark.parametrize("busy_rows", [1, 5])
+def test_busy_sites_are_cut_into_hours(spark, scratch, monkeypatch, busy_rows):
+    monkeypatch.setattr(intervals, "BUSY_ROWS", busy_rows)
+    test_deliveries_in_any_order_give_one_history(spark, f"{scratch}/a", (2, 0, 1))
+    test_sections_take_the_version_of_their_time(spark, f"{scratch}/b")
+
+
+def test_rows_are_shuffled_once_to_find_versions(spark, sf0001):
+    register = spark.read.parquet(f"{sf0001}/site_register.parquet")
+    marked = intervals.mark_versions(register, "site_id", "recorded_at", DESCRIPTION)
+    plan = marked._jdf.queryExecution().executedPlan().toString()
+    # Rows of busy sites alone are dealt out again, for what one hour needs to know of others.
+    dealt = [line for line in plan.split("\n") if "Exchange hashpartitioning(site_id" in line and "REPARTITION_BY_COL" in line]
+    assert dealt and not any("ENSURE_REQUIREMENTS" in line and "recorded_at" in line for line in plan.split("\n") if "Exchange" in line)
+
+
 def test_history_has_no_gaps(spark, sf0001):
     found = jobs.site_register_history(spark, sf0001).toPandas()
     for _, site in itertools.islice(found.sort_values("valid_from").groupby("site_id"), 200):
